@@ -29,12 +29,19 @@ def has_tag(tag: str, tags: str = "tags") -> Column:
     return F.coalesce(F.exists(F.col(tags), lambda t: F.lower(t) == wanted), F.lit(False))
 
 
-def search(tx: DataFrame, *predicates: Column) -> DataFrame:
-    """Transactions meeting every predicate, each once; a null value fails."""
+def all_of(*predicates: Column) -> Column:
+    """Conjunction of predicates. In a filter a null result drops the row, so a
+    null value fails its condition; predicates stay bare so they can be pushed
+    into the scan."""
     cond = F.lit(True)
     for p in predicates:
-        cond = cond & F.coalesce(p, F.lit(False))
-    return unique_transactions(tx.where(cond))
+        cond = cond & p
+    return cond
+
+
+def search(tx: DataFrame, *predicates: Column) -> DataFrame:
+    """Transactions meeting every predicate, each once; a null value fails."""
+    return unique_transactions(tx.where(all_of(*predicates)))
 
 
 def card_day_transactions(tx: DataFrame, cc_no: str, date: str) -> DataFrame:

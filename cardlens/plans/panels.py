@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.periods import between_moments
 from cardlens.operators import dashboard, facets
 from cardlens.operators.dedup import unique_transactions
-from cardlens.operators.search import Conditions
+from cardlens.operators.search import Conditions, all_of
 
 PANEL_COLUMNS = ["panel", "label", "bucket_start", "value"]
 
@@ -34,10 +34,7 @@ def dashboard_panels(tx: DataFrame, start, end, conditions: Conditions | None =
                      k: int = 10, facet_k: int = 100, page: int = 0, page_size: int = 100) -> DataFrame:
     """Count, three pies, histogram, two series, two declined facets and a table page."""
     preds = [between_moments(start, end)] + (conditions.predicates if conditions else [])
-    cond = F.lit(True)
-    for p in preds:
-        cond = cond & F.coalesce(p, F.lit(False))
-    narrowed = unique_transactions(tx.where(cond)).checkpoint(eager=True)
+    narrowed = unique_transactions(tx.where(all_of(*preds))).checkpoint(eager=True)
     parts = [
         _long(facets.count_transactions(narrowed), "count", value="n"),
         _long(dashboard.amount_by_status(narrowed, k), "amount_by_status", "value", value="total_amount"),

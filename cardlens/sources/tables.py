@@ -7,6 +7,9 @@ replace: the job would delete its own input half-way.
 
 from __future__ import annotations
 
+import posixpath
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,10 +50,19 @@ def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(spark, table_path(folder, "sensor_readings"), SENSOR_READINGS)
 
 
+def _location(path: str) -> tuple[str, str, str]:
+    """(scheme, authority, normalised path); local paths and file: URIs compare equal."""
+    u = urlparse(path)
+    if u.scheme in ("", "file"):
+        return "", "", posixpath.normpath(u.path if u.scheme else path)
+    return u.scheme, u.netloc, posixpath.normpath(u.path)
+
+
 def _check_not_reading(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/").replace("file:", "")
+    scheme, host, target = _location(path)
     for f in df.inputFiles():
-        if f.replace("file:", "").startswith(target + "/") or f.replace("file:", "") == target:
+        fs, fh, fp = _location(f)
+        if (fs, fh) == (scheme, host) and (fp == target or fp.startswith(target + "/")):
             raise ValueError(f"refusing to overwrite {path}: the result reads from it")
 
 
