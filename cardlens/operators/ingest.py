@@ -42,13 +42,41 @@ def _utc_time(text: Column) -> Column:
     return F.when(shaped, F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+# A basket name: any text without ',' and without '->'.
+ITEM_NAME_RE = r"(?:(?!->)[^,])*"
+_PRICE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+# A basket in which every piece is a well-formed name->price pair.
+CLEAN_ITEMS_RE = rf"^{ITEM_NAME_RE}->{_PRICE}(?:,{ITEM_NAME_RE}->{_PRICE})*$"
+
+
 def items_map(text: str | Column) -> Column:
     """Basket text 'name->price,...' as a map; the last repeated name wins.
 
     Pieces without '->' or with a price that is not a finite number are
     dropped; names keep case and spaces. No remaining pair gives null.
+    A clean basket with distinct names, the usual case, is built from two
+    regex extractions and a cast, all in generated code; only dirty
+    baskets or repeated names take the slower element-wise path.
     """
     t = F.col(text) if isinstance(text, str) else text
+    names = F.regexp_extract_all(t, F.lit(rf"(?:^|,)({ITEM_NAME_RE})->"), 1)
+    prices = F.regexp_extract_all(t, F.lit(rf"(?:^|,){ITEM_NAME_RE}->({_PRICE})(?=,|$)"), 1)
+    clean = t.rlike(CLEAN_ITEMS_RE) & (F.size(F.array_distinct(names)) == F.size(names))
+    fast = F.map_from_arrays(names, prices.cast("array<double>"))
+    return F.when(clean, fast).otherwise(_items_map_pairwise(t))
+
+
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    A lambda that refers to an outer array expression re-evaluates that
+    expression for every element; a bound variable is read instead.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _items_map_pairwise(t: Column) -> Column:
+    """Element-wise basket parsing for dirty baskets and repeated names."""
     pieces = F.split(t, ",")
     pairs = F.transform(pieces, lambda p: F.struct(
         F.when(F.instr(p, "->") > 0, F.substring_index(p, "->", 1)).alias("name"),
@@ -57,10 +85,10 @@ def items_map(text: str | Column) -> Column:
     valid = F.filter(pairs, lambda e: e["name"].isNotNull() & e["price_text"].rlike(DECIMAL_RE))
     typed = F.transform(valid, lambda e: F.struct(e["name"].alias("key"),
                                                   e["price_text"].cast("double").alias("value")))
-    last_wins = F.filter(typed, lambda e, i: ~F.exists(
-        F.slice(typed, i + 2, F.greatest(F.size(typed) - i - 1, F.lit(0))),
-        lambda later: later["key"] == e["key"]))
-    return F.when(F.size(last_wins) > 0, F.map_from_entries(last_wins))
+    last_wins = _bind(typed, lambda arr: F.filter(arr, lambda e, i: ~F.exists(
+        F.slice(arr, i + 2, F.greatest(F.size(arr) - i - 1, F.lit(0))),
+        lambda later: later["key"] == e["key"])))
+    return _bind(last_wins, lambda arr: F.when(F.size(arr) > 0, F.map_from_entries(arr)))
 
 
 def check_message(value: str | Column = "value") -> tuple[Column, dict[str, Column]]:

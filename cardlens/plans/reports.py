@@ -29,7 +29,7 @@ def _tx(spark: SparkSession, folder: str) -> DataFrame:
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return tables.txn_messages(spark, folder)
+    return tables.spread(tables.txn_messages(spark, folder))
 
 
 def busiest_card(tx: DataFrame) -> str:

@@ -50,6 +50,21 @@ def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(spark, table_path(folder, "sensor_readings"), SENSOR_READINGS)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a batch frame that has fewer partitions than the cluster has cores.
+
+    A large table already arrives in many splits and is returned unchanged;
+    a small file read as one split would otherwise run CPU-heavy per-row
+    work (such as parsing) in a single task.
+    """
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def _location(path: str) -> tuple[str, str, str]:
     """(scheme, authority, normalised path); local paths and file: URIs compare equal."""
     u = urlparse(path)
@@ -81,13 +96,14 @@ def append_table(df: DataFrame, path: str, batch_id: int | Column, date_from: st
 
     The write overwrites only the partitions this batch produces, so writing
     the same batch again replaces its earlier rows instead of adding them
-    twice. ``txn_date`` is taken from ``date_from`` when absent.
+    twice. Rows are first grouped by partition so each partition gets one
+    file. ``txn_date`` is taken from ``date_from`` when absent.
     """
     out = df
     if "txn_date" not in out.columns:
         out = out.withColumn("txn_date", F.to_date(F.col(date_from)))
     bid = batch_id if isinstance(batch_id, Column) else F.lit(int(batch_id))
-    out = out.withColumn("batch_id", bid.cast("long"))
+    out = out.withColumn("batch_id", bid.cast("long")).repartition("txn_date", "batch_id")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("txn_date", "batch_id").parquet(path))
     return path

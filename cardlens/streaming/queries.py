@@ -28,6 +28,7 @@ from cardlens.operators.approvals import MINUTE_COLUMNS, hour_to_date, rate
 from cardlens.operators.dedup import latest_per_key
 from cardlens.operators.ingest import parse_transactions
 from cardlens.sources.schemas import PARSED_TXN_COLUMNS, QUARANTINE_COLUMNS
+from cardlens.sources.tables import append_table
 
 REDELIVERY_WINDOW = "1 day"
 
@@ -53,12 +54,10 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine:
     batch = batch.persist()
     try:
         valid = batch.where(~F.col("rejected")).select("msg_offset", *PARSED_TXN_COLUMNS)
-        (valid.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("txn_date", "batch_id").parquet(table))
+        append_table(valid, table, batch_id)
         bad = batch.where(F.col("rejected"))
         (bad.select(*QUARANTINE_COLUMNS)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(quarantine))
     finally:
@@ -94,7 +93,7 @@ def minute_stream(messages: DataFrame, redelivery_window: str = REDELIVERY_WINDO
 
 
 def write_minute_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id").parquet(out))
 
