@@ -11,9 +11,13 @@ busiest card, find it with a small top-1 aggregate first.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.functions.periods import moment_lit, parse_moment
+
 from cardlens.operators import approvals, dashboard, facets, ingest, rollups, search, sketches
 from cardlens.operators.dedup import latest_per_key as keep_latest
 from cardlens.operators.dedup import unique_transactions
@@ -104,12 +108,9 @@ def compact_closed_days(spark: SparkSession, folder: str, cutoff: str = "2025-02
 def export_json(spark: SparkSession, folder: str, day: str = "2025-02-14", out: str | None = None) -> DataFrame:
     """Write one UTC day's transactions as JSON lines and read them back."""
     out = out or work_path(spark, "export")
-    d = maintenance.parse_moment(day).replace(hour=0, minute=0, second=0, microsecond=0)
-    from datetime import timedelta
-
-    rows = search.search(_tx(spark, folder), *[
-        F.col("txn_time") >= maintenance.moment_lit(d),
-        F.col("txn_time") < maintenance.moment_lit(d + timedelta(days=1))])
+    d = parse_moment(day).replace(hour=0, minute=0, second=0, microsecond=0)
+    rows = search.search(_tx(spark, folder), F.col("txn_time") >= moment_lit(d),
+                         F.col("txn_time") < moment_lit(d + timedelta(days=1)))
     tables.export_json(rows, out)
     return tables.read_json(spark, out, CARD_TXNS)
 
@@ -152,8 +153,6 @@ def card_transaction_at(spark: SparkSession, folder: str, cc_no: str | None = No
     if txn_time is None:
         latest = (tx.where(F.col("cc_no") == F.lit(cc_no))
                   .agg(F.max(F.unix_micros("txn_time")).alias("t")).collect()[0]["t"])
-        from datetime import datetime, timedelta
-
         txn_time = datetime(1970, 1, 1) + timedelta(microseconds=latest)
     return search.card_transaction_at(tx, cc_no, txn_time)
 
