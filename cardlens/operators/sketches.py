@@ -39,3 +39,15 @@ def approx_cards_per_merchant_day(tx: DataFrame, lg_k: int = DEFAULT_LG_K) -> Da
     """Estimated distinct cards per merchant and day."""
     return card_sketches_per_merchant_day(tx, lg_k).select(
         "merchant", "day", F.hll_sketch_estimate("cards_sketch").cast("double").alias("cards"))
+
+
+def approx_cards_per_merchant(tx: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Estimated distinct cards per merchant over the whole span, with its number of days.
+
+    Merges the per merchant-day sketches instead of rescanning card
+    numbers: the same stored sketches answer any range of days.
+    """
+    daily = card_sketches_per_merchant_day(tx, lg_k)
+    return (daily.groupBy("merchant")
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.hll_sketch_estimate(F.hll_union_agg("cards_sketch")).cast("double").alias("cards")))

@@ -302,6 +302,11 @@ def approx_cards_per_merchant_day(spark: SparkSession, folder: str) -> DataFrame
     return sketches.approx_cards_per_merchant_day(_tx(spark, folder))
 
 
+def approx_cards_per_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cards per merchant over all days, from merged daily sketches."""
+    return sketches.approx_cards_per_merchant(_tx(spark, folder))
+
+
 # Approval metrics ---------------------------------------------------------
 
 def approval_by_minute(spark: SparkSession, folder: str) -> DataFrame:

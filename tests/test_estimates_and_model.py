@@ -30,6 +30,17 @@ def test_cards_per_merchant_day_within_five_percent(spark, sf001):
     assert joined.where(F.round("cards") != F.col("exact")).where(F.col("exact") <= 5).count() == 0
 
 
+def test_merged_daily_sketches_match_distinct_cards_per_merchant(spark, sf001):
+    tx = card_txns(spark, sf001)
+    exact = (tx.where(F.col("merchant").isNotNull()).groupBy("merchant")
+             .agg(F.count_distinct("cc_no").alias("exact"),
+                  F.count_distinct(period_key("day")).alias("exact_days")))
+    joined = exact.join(sketches.approx_cards_per_merchant(tx), "merchant", "full")
+    assert joined.where(F.col("cards").isNull() | F.col("exact").isNull()).count() == 0
+    assert joined.where(F.col("days") != F.col("exact_days")).count() == 0
+    assert joined.where(F.abs(F.col("cards") - F.col("exact")) > F.col("exact") * 0.05).count() == 0
+
+
 def test_fraud_model_held_out(spark, sf001):
     scored, model = classifier.fraud_tag_classifier(card_txns(spark, sf001))
     assert model.test_auc > 0.8
