@@ -1,7 +1,10 @@
 """Keeping each transaction once, and keeping the latest row per key.
 
-``unique_transactions`` shuffles on ``txn_id``, which is unique per
-transaction, so no key is hot however skewed merchants or cards are.
+``unique_transactions`` relies on stored copies being identical rows: it
+keeps distinct rows, a hash aggregate with a map-side step whose keys
+include the unique ``txn_id``, so no key is hot however skewed merchants or
+cards are. (Keeping "any row per txn_id" would need ``first()`` over string
+columns, which Spark can only run as a sort-based aggregate.)
 ``latest_per_key`` is an aggregate (``max_by``) rather than a window: the
 map side keeps one candidate per key before the shuffle, so a key holding a
 third of all rows costs one row per map task, not one giant sorted group.
@@ -11,15 +14,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 
-def unique_transactions(tx: DataFrame, key: str = "txn_id") -> DataFrame:
-    """Each transaction once. Stored copies are identical, so any copy will do.
+def unique_transactions(tx: DataFrame) -> DataFrame:
+    """Each transaction once. Stored copies are identical rows, so distinct rows
+    are distinct transactions.
 
-    Apply row filters before this call: they then reach the scan, and only
-    matching rows take part in the shuffle.
+    Select only the needed columns (including ``txn_id``) and apply row
+    filters before this call: filters then reach the scan, and only matching
+    rows and needed columns take part in the shuffle. Map columns, which
+    cannot be compared, travel as arrays of entries and are rebuilt after.
     """
-    return tx.dropDuplicates([key])
+    maps = [f.name for f in tx.schema.fields if isinstance(f.dataType, MapType)]
+    if not maps:
+        return tx.distinct()
+    comparable = tx.select(*[F.map_entries(c).alias(c) if c in maps else F.col(c) for c in tx.columns])
+    return comparable.distinct().select(
+        *[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in tx.columns])
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
@@ -69,8 +81,7 @@ def newest_unique(tx: DataFrame, n: int, time_col: str = "txn_time", key: str =
         k *= 4
 
 
-def top_per_group(df: DataFrame, group: str | Column, n: int, order: list[Column],
-                  key: str = "txn_id") -> DataFrame:
+def top_per_group(df: DataFrame, group: str | Column, n: int, order: list[Column]) -> DataFrame:
     """Up to ``n`` distinct rows per group by ``order`` (copies share one slot).
 
     ``dense_rank`` gives identical copies the same rank, so the limit counts
@@ -82,4 +93,4 @@ def top_per_group(df: DataFrame, group: str | Column, n: int, order: list[Column
     g = F.col(group) if isinstance(group, str) else group
     w = Window.partitionBy(g).orderBy(*order)
     ranked = df.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= F.lit(n))
-    return ranked.drop("_rank").dropDuplicates([key])
+    return unique_transactions(ranked.drop("_rank"))

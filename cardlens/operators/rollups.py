@@ -106,9 +106,9 @@ def card_year_summary(tx: DataFrame, cc_no: str, year: int) -> DataFrame:
 
 def merchant_day_detail(tx: DataFrame) -> DataFrame:
     """Transactions re-keyed by merchant and integer day ``yyyyMMdd``; null merchants left out."""
-    unique = unique_transactions(tx.where(F.col("merchant").isNotNull()))
-    return unique.select(F.col("merchant"), period_key("day").alias("day"),
-                         *[c for c in MERCHANT_DETAIL_COLUMNS[2:]])
+    carried = ["merchant", *MERCHANT_DETAIL_COLUMNS[2:]]
+    unique = unique_transactions(tx.where(F.col("merchant").isNotNull()).select(*carried))
+    return unique.select(F.col("merchant"), period_key("day").alias("day"), *MERCHANT_DETAIL_COLUMNS[2:])
 
 
 def merchant_day_totals(detail: DataFrame) -> DataFrame:
