@@ -34,13 +34,11 @@ def distinct_merchants(tx: DataFrame) -> DataFrame:
 def distinct_counts(tx: DataFrame) -> DataFrame:
     """Exact numbers of distinct cards and of distinct non-null merchants.
 
-    Each count is its own two-level aggregation (distinct values, then a
-    count), joined as two one-row results; no row passes through the driver.
+    Spark plans the two distinct counts as one pass: each row is expanded
+    once per counted column, distinct values are found with a map-side
+    step and a shuffle on (column, value), and then counted.
     """
-    cards = tx.select("cc_no").distinct().agg(F.count(F.lit(1)).alias("cards"))
-    merchants = (tx.where(F.col("merchant").isNotNull()).select("merchant").distinct()
-                 .agg(F.count(F.lit(1)).alias("merchants")))
-    return cards.crossJoin(merchants)
+    return tx.agg(F.count_distinct("cc_no").alias("cards"), F.count_distinct("merchant").alias("merchants"))
 
 
 def top_values(counts: DataFrame, value: str, measure: str, k: int | None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlens.functions.money import spending_measures, sum_cents
 from cardlens.operators.dedup import latest_per_key, unique_transactions
@@ -118,27 +119,50 @@ def merchant_day_totals(detail: DataFrame) -> DataFrame:
             .select("merchant", "day", *MERCHANT_TOTAL_COLUMNS))
 
 
-def checked_broadcast(small: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Broadcast ``small`` only if a count proves it has at most ``max_rows`` rows.
+def _type_bytes(t: T.DataType) -> int:
+    """Per-value size estimate of a type, in the spirit of Spark's default sizes."""
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        return 32
+    if isinstance(t, T.StructType):
+        return sum(_type_bytes(f.dataType) for f in t.fields)
+    if isinstance(t, T.ArrayType):
+        return 4 * _type_bytes(t.elementType)
+    if isinstance(t, T.MapType):
+        return 4 * (_type_bytes(t.keyType) + _type_bytes(t.valueType))
+    if isinstance(t, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(t, (T.IntegerType, T.DateType, T.FloatType, T.ShortType)):
+        return 4
+    return 8
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Rows times an estimate of the row size from the schema."""
+    return rows * (8 + sum(_type_bytes(f.dataType) for f in df.schema.fields))
+
+
+def checked_broadcast(small: DataFrame, max_bytes: int) -> tuple[DataFrame, bool]:
+    """Broadcast ``small`` only if a count proves it is at most ``max_bytes``.
 
     The frame is checkpointed first (under ``spark.checkpoint.dir``) so the
-    count and the join share one computation and lineage stops here.
+    count and the join share one computation and lineage stops here. Beyond
+    the bound the frame is returned for an ordinary shuffle join.
     """
     frozen = small.checkpoint(eager=True)
-    rows = frozen.count()
-    if rows <= max_rows:
+    if estimated_bytes(frozen, frozen.count()) <= max_bytes:
         return F.broadcast(frozen), True
     return frozen, False
 
 
 def merchant_day_report(tx: DataFrame, one_per_card: bool = False,
-                        broadcast_rows: int = 2_000_000) -> DataFrame:
+                        broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Each merchant-day transaction with its merchant-day count, total, min and max.
 
     Totals are an aggregate joined back to the detail, not a window: a hot
     merchant-day would otherwise sort in one task. The totals (one row per
-    merchant-day) are broadcast when a count shows they are small; beyond
-    that the join is a sort-merge join whose skewed keys AQE splits.
+    merchant-day) are broadcast when a count shows they fit in
+    ``broadcast_bytes``; beyond that the join is a sort-merge join whose
+    skewed keys AQE splits.
     With ``one_per_card`` only each card's latest transaction per
     merchant-day is kept, as a store keyed by merchant, day and card would.
     """
@@ -146,8 +170,8 @@ def merchant_day_report(tx: DataFrame, one_per_card: bool = False,
     if one_per_card:
         detail = latest_per_key(detail, ["merchant", "day", "cc_no"], ["txn_time", "txn_id"])
     totals = merchant_day_totals(detail)
-    if broadcast_rows > 0:
-        totals, _ = checked_broadcast(totals, broadcast_rows)
+    if broadcast_bytes > 0:
+        totals, _ = checked_broadcast(totals, broadcast_bytes)
     return detail.join(totals, ["merchant", "day"], "inner").select(
         *MERCHANT_DETAIL_COLUMNS, *MERCHANT_TOTAL_COLUMNS)
 
@@ -168,7 +192,7 @@ def merchant_day_transactions(tx: DataFrame, merchant: str, day: int, txn_time=N
     narrowed = tx.where((F.col("merchant") == F.lit(merchant))
                         & (F.col("txn_time") >= moment_lit(d))
                         & (F.col("txn_time") < moment_lit(d + timedelta(days=1))))
-    report = merchant_day_report(narrowed, broadcast_rows=0)
+    report = merchant_day_report(narrowed, broadcast_bytes=0)
     if txn_time is not None:
         report = report.where(F.col("txn_time") == moment_lit(txn_time))
     if txn_id is not None:

@@ -36,9 +36,9 @@ def test_hour_to_date_carries_over_gaps_and_restarts_on_the_hour(spark):
 def test_one_per_card_keeps_latest(spark):
     tx = txns(spark, [dict(txn_time="2025-01-01 10:00:00", amount=5.0),
                       dict(txn_time="2025-01-01 12:00:00", amount=7.0)])
-    full = rollups.merchant_day_report(tx, broadcast_rows=0).collect()
+    full = rollups.merchant_day_report(tx, broadcast_bytes=0).collect()
     assert {r.total_count for r in full} == {2}
-    one = rollups.merchant_day_report(tx, one_per_card=True, broadcast_rows=0).collect()
+    one = rollups.merchant_day_report(tx, one_per_card=True, broadcast_bytes=0).collect()
     assert [(r.amount, r.total_count, r.total_amount) for r in one] == [(7.0, 1, 7.0)]
 
 
