@@ -307,6 +307,13 @@ def approx_cards_per_merchant(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_cards_per_merchant(_tx(spark, folder))
 
 
+def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card and minute: count and spend over the trailing hour and day."""
+    from cardlens.operators.velocity import card_velocity as velocity
+
+    return velocity(_tx(spark, folder))
+
+
 # Approval metrics ---------------------------------------------------------
 
 def approval_by_minute(spark: SparkSession, folder: str) -> DataFrame:
