@@ -189,3 +189,19 @@ def approved_per_minute(tx: DataFrame, as_of) -> DataFrame:
     """``(approved_txn_min, time)`` for the same minutes, zero when none was approved."""
     return _per_minute_since(tx, as_of, "approved_txn_min")
 
+
+
+def approval_at_minute_in_metrics(metrics: DataFrame, minute) -> DataFrame:
+    """One minute of a stored minute-metrics table (every minute of its span is present)."""
+    m = parse_moment(minute).replace(second=0, microsecond=0)
+    return metrics.where(F.col("time") == moment_lit(m)).select(
+        "time", "ttl_txn_min", "approved_txn_min", "approved_rate_min", "ttl_txn_hr", "approved_txn_hr",
+        "approved_rate_hr")
+
+
+def per_minute_in_metrics(metrics: DataFrame, as_of, measure: str = "ttl_txn_min") -> DataFrame:
+    """Chart points from a stored minute-metrics table: minutes with transactions
+    starting within a year before ``as_of`` or later, oldest first."""
+    bound = period_start(as_of, "year")
+    return (metrics.where((F.col("time") >= moment_lit(bound)) & (F.col("ttl_txn_min") > F.lit(0)))
+            .select(measure, "time").orderBy("time"))

@@ -105,11 +105,19 @@ def card_year_summary(tx: DataFrame, cc_no: str, year: int) -> DataFrame:
     return card_rollup(narrowed, "year")
 
 
-def merchant_day_detail(tx: DataFrame) -> DataFrame:
-    """Transactions re-keyed by merchant and integer day ``yyyyMMdd``; null merchants left out."""
+def merchant_day_detail(tx: DataFrame, one_per_card: bool = False) -> DataFrame:
+    """Transactions re-keyed by merchant and integer day ``yyyyMMdd``; null merchants left out.
+
+    With ``one_per_card`` only each card's latest transaction (by time, then
+    id) per merchant-day is kept, as a store keyed by merchant, day and card
+    would keep it.
+    """
     carried = ["merchant", *MERCHANT_DETAIL_COLUMNS[2:]]
     unique = unique_transactions(tx.where(F.col("merchant").isNotNull()).select(*carried))
-    return unique.select(F.col("merchant"), period_key("day").alias("day"), *MERCHANT_DETAIL_COLUMNS[2:])
+    detail = unique.select(F.col("merchant"), period_key("day").alias("day"), *MERCHANT_DETAIL_COLUMNS[2:])
+    if one_per_card:
+        detail = latest_per_key(detail, ["merchant", "day", "cc_no"], ["txn_time", "txn_id"])
+    return detail
 
 
 def merchant_day_totals(detail: DataFrame) -> DataFrame:
@@ -166,9 +174,7 @@ def merchant_day_report(tx: DataFrame, one_per_card: bool = False,
     With ``one_per_card`` only each card's latest transaction per
     merchant-day is kept, as a store keyed by merchant, day and card would.
     """
-    detail = merchant_day_detail(tx)
-    if one_per_card:
-        detail = latest_per_key(detail, ["merchant", "day", "cc_no"], ["txn_time", "txn_id"])
+    detail = merchant_day_detail(tx, one_per_card)
     totals = merchant_day_totals(detail)
     if broadcast_bytes > 0:
         totals, _ = checked_broadcast(totals, broadcast_bytes)
@@ -198,3 +204,21 @@ def merchant_day_transactions(tx: DataFrame, merchant: str, day: int, txn_time=N
     if txn_id is not None:
         report = report.where(F.col("txn_id") == F.lit(txn_id))
     return report.orderBy("cc_no", "txn_time", "txn_id")
+
+
+def merchant_day_transactions_in_report(report: DataFrame, merchant: str, day: int, txn_time=None,
+                                        txn_id: str | None = None) -> DataFrame:
+    """The same look-up on a stored merchant-day report: a filter and an order, no recomputation."""
+    from cardlens.functions.periods import moment_lit
+
+    rows = report.where((F.col("merchant") == F.lit(merchant)) & (F.col("day") == F.lit(int(day))))
+    if txn_time is not None:
+        rows = rows.where(F.col("txn_time") == moment_lit(txn_time))
+    if txn_id is not None:
+        rows = rows.where(F.col("txn_id") == F.lit(txn_id))
+    return rows.select(*MERCHANT_DETAIL_COLUMNS, *MERCHANT_TOTAL_COLUMNS).orderBy("cc_no", "txn_time", "txn_id")
+
+
+def card_year_summary_in_rollup(yearly: DataFrame, cc_no: str, year: int) -> DataFrame:
+    """One row of a stored yearly card roll-up."""
+    return yearly.where((F.col("cc_no") == F.lit(cc_no)) & (F.col("year") == F.lit(int(year))))
