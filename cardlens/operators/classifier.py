@@ -66,21 +66,23 @@ class FraudModel:
 
 
 def _pipeline(max_iter: int, reg: float):
+    """Index all categories in one pass, one-hot encode, and fit a logistic
+    regression (which standardises features internally)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    indexers = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[c + "_i" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[c + "_i" for c in CATEGORICAL],
                             outputCols=[c + "_v" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC + [c + "_v" for c in CATEGORICAL], outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
+    assembler = VectorAssembler(inputCols=NUMERIC + [c + "_v" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            maxIter=max_iter, regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, lr])
+                            maxIter=max_iter, regParam=reg, elasticNetParam=0.0, tol=1e-5)
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
-def train_fraud_model(features: DataFrame, max_iter: int = 60, reg: float = 0.001) -> FraudModel:
+def train_fraud_model(features: DataFrame, max_iter: int = 50, reg: float = 0.001) -> FraudModel:
     """Fit on the training split with class-balancing weights; report held-out AUC."""
     from pyspark import StorageLevel
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
