@@ -10,7 +10,7 @@ from cardlens.functions.periods import period_start, range_bucket_count
 from cardlens.operators import approvals, dashboard, facets, ingest, rollups, search
 from cardlens.operators.dedup import latest_per_key, newest_unique
 from cardlens.sources.maintenance import expire_rows
-from tests.rows import messages, ts, txns
+from tests.rows import messages, txns
 
 
 def test_calendar_from_time_not_stored_columns(spark):
