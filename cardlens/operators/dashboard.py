@@ -102,8 +102,15 @@ def series_extent(df: DataFrame, time: str, value: str) -> DataFrame:
 
 
 def value_series(df: DataFrame, time: str, value: str) -> DataFrame:
-    """``(time, value)`` for every row, oldest first."""
-    return df.select(F.col(time).alias("time"), F.col(value).alias("value")).orderBy("time")
+    """``(time, value)`` for every row, oldest first.
+
+    Rows with equal times may come in any order, so the sort also uses the
+    row's position: range partitioning can then split a time shared by a
+    large share of the rows over several tasks.
+    """
+    rows = df.select(F.col(time).alias("time"), F.col(value).alias("value"),
+                     F.monotonically_increasing_id().alias("_pos"))
+    return rows.orderBy("time", "_pos").drop("_pos")
 
 
 def rows_per_group(tx: DataFrame, field: str = "status", n: int = 100_000) -> DataFrame:

@@ -82,15 +82,17 @@ def newest_unique(tx: DataFrame, n: int, time_col: str = "txn_time", key: str =
 
 
 def top_per_group(df: DataFrame, group: str | Column, n: int, order: list[Column]) -> DataFrame:
-    """Up to ``n`` distinct rows per group by ``order`` (copies share one slot).
+    """Up to ``n`` distinct rows per group by ``order``.
 
-    ``dense_rank`` gives identical copies the same rank, so the limit counts
-    transactions, not stored rows. Spark plans a per-partition group limit
-    before the shuffle, so a hot group sends at most ``n`` ranks per map task.
+    Copies are collapsed first (map-side, so even a transaction stored a
+    huge number of times sends one row per map task). ``row_number`` then
+    lets Spark place a per-partition group limit before the window's
+    shuffle, so a hot group sends at most ``n`` rows per map task.
     """
     from pyspark.sql.window import Window
 
     g = F.col(group) if isinstance(group, str) else group
     w = Window.partitionBy(g).orderBy(*order)
-    ranked = df.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= F.lit(n))
-    return unique_transactions(ranked.drop("_rank"))
+    unique = unique_transactions(df)
+    ranked = unique.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.lit(n))
+    return ranked.drop("_rank")

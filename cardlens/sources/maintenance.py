@@ -41,7 +41,7 @@ def closed_days(df: DataFrame, cutoff, time_col: str = "txn_time") -> DataFrame:
 
 
 def compact_closed_days(df: DataFrame, cutoff, out: str, rows_per_file: int = 4_000_000,
-                        cluster_by: tuple[str, ...] = ("cc_no", "txn_time")) -> str:
+                        cluster_by: tuple[str, ...] = ("cc_no", "txn_time", "txn_id")) -> str:
     """Rewrite the closed days before ``cutoff`` into a ``txn_date``-partitioned table.
 
     Rows are range-partitioned on (txn_date, cluster columns) into about
