@@ -181,3 +181,17 @@ def test_words_split_on_hyphen_not_on_dot_or_apostrophe(spark):
     assert terms == {"bay", "side", "stores", "echo.com", "macy's"}
     assert search.search_text(tx, "merchant", "side bay").count() == 1
     assert search.search_text(tx, "merchant", "echo").count() == 0
+
+
+def test_hot_copies_and_hot_merchant(spark):
+    hot = dict(merchant="Hot", txn_id="copy", txn_time="2025-01-01 12:00:00", amount=1.0)
+    rows = [hot] * 300 + [dict(merchant="Hot", txn_time=f"2025-01-01 10:{i % 60:02d}:00", amount=2.0)
+                          for i in range(100)] + [dict(merchant="Cold", amount=3.0)]
+    tx = txns(spark, rows)
+    top = dashboard.rows_per_group(tx, "merchant", 5).collect()
+    assert sorted((r.grp, r.txn_id) for r in top if r.grp == "Hot")[0] == ("Hot", "copy")
+    assert sum(r.grp == "Hot" for r in top) == 5 and sum(r.grp == "Cold" for r in top) == 1
+    totals = {r.merchant: (r.total_count, r.total_amount) for r in rollups.merchant_day_totals(
+        rollups.merchant_day_detail(tx)).collect()}
+    assert totals == {"Hot": (101, 201.0), "Cold": (1, 3.0)}
+    assert search.transactions_page(tx, 0, 3).select("txn_id").first().txn_id == "copy"
