@@ -14,13 +14,27 @@ from cardlens.sources.session import use_utc, work_path
 from cardlens.streaming import queries
 from cardlens.streaming.messages import read_messages, start_message_copy
 
+MESSAGE_FILES = "txn_messages*.parquet"
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
 
 def _source(spark: SparkSession, folder: str, glob: str, max_files: int | None) -> DataFrame:
+    """Message files: a ``txn_messages.parquet`` folder of files if there is one,
+    else the files in ``folder`` matching ``glob``."""
     use_utc(spark)
+    table = f"{folder.rstrip('/')}/txn_messages.parquet"
+    if glob == MESSAGE_FILES and _is_directory(spark, table):
+        return read_messages(spark, table, "parquet", max_files_per_trigger=max_files)
     return read_messages(spark, folder, "parquet", glob=glob, max_files_per_trigger=max_files)
 
 
-def run_ingest(spark: SparkSession, folder: str, glob: str = "txn_messages*.parquet", base: str | None = None,
+def run_ingest(spark: SparkSession, folder: str, glob: str = MESSAGE_FILES, base: str | None = None,
                max_files: int | None = None) -> dict[str, str]:
     base = base or work_path(spark, "ingest")
     paths = {"table": f"{base}/transactions", "quarantine": f"{base}/quarantine",
@@ -31,7 +45,7 @@ def run_ingest(spark: SparkSession, folder: str, glob: str = "txn_messages*.parq
     return paths
 
 
-def run_approvals(spark: SparkSession, folder: str, glob: str = "txn_messages*.parquet", base: str | None = None,
+def run_approvals(spark: SparkSession, folder: str, glob: str = MESSAGE_FILES, base: str | None = None,
                   max_files: int | None = None) -> dict[str, str]:
     base = base or work_path(spark, "approvals")
     paths = {"minutes": f"{base}/minutes", "checkpoint": f"{base}/checkpoint"}
@@ -56,7 +70,7 @@ def stream_approval_hour_to_date(spark: SparkSession, folder: str) -> DataFrame:
     return queries.read_minute_metrics(spark, run_approvals(spark, folder)["minutes"])
 
 
-def read_messages_stream(spark: SparkSession, folder: str, glob: str = "txn_messages*.parquet",
+def read_messages_stream(spark: SparkSession, folder: str, glob: str = MESSAGE_FILES,
                          base: str | None = None) -> DataFrame:
     """Land the raw message stream unchanged and read it back."""
     base = base or work_path(spark, "messages")
