@@ -42,28 +42,13 @@ def _utc_time(text: Column) -> Column:
     return F.when(shaped, F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-# A basket name: any text without ',' and without '->'.
-ITEM_NAME_RE = r"(?:(?!->)[^,])*"
-_PRICE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-# A basket in which every piece is a well-formed name->price pair.
-CLEAN_ITEMS_RE = rf"^{ITEM_NAME_RE}->{_PRICE}(?:,{ITEM_NAME_RE}->{_PRICE})*$"
-
-
 def items_map(text: str | Column) -> Column:
     """Basket text 'name->price,...' as a map; the last repeated name wins.
 
     Pieces without '->' or with a price that is not a finite number are
     dropped; names keep case and spaces. No remaining pair gives null.
-    A clean basket with distinct names, the usual case, is built from two
-    regex extractions and a cast, all in generated code; only dirty
-    baskets or repeated names take the slower element-wise path.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    names = F.regexp_extract_all(t, F.lit(rf"(?:^|,)({ITEM_NAME_RE})->"), 1)
-    prices = F.regexp_extract_all(t, F.lit(rf"(?:^|,){ITEM_NAME_RE}->({_PRICE})(?=,|$)"), 1)
-    clean = t.rlike(CLEAN_ITEMS_RE) & (F.size(F.array_distinct(names)) == F.size(names))
-    fast = F.map_from_arrays(names, prices.cast("array<double>"))
-    return F.when(clean, fast).otherwise(_items_map_pairwise(t))
+    return _items_map_pairwise(F.col(text) if isinstance(text, str) else text)
 
 
 def _bind(value: Column, body) -> Column:
@@ -76,7 +61,9 @@ def _bind(value: Column, body) -> Column:
 
 
 def _items_map_pairwise(t: Column) -> Column:
-    """Element-wise basket parsing for dirty baskets and repeated names."""
+    """Split into pieces, keep well-formed name->price pairs, then drop every
+    pair whose name appears again later. Each intermediate array is bound
+    once, so no lambda re-evaluates the expression that built it."""
     pieces = F.split(t, ",")
     pairs = F.transform(pieces, lambda p: F.struct(
         F.when(F.instr(p, "->") > 0, F.substring_index(p, "->", 1)).alias("name"),
@@ -91,25 +78,30 @@ def _items_map_pairwise(t: Column) -> Column:
     return _bind(last_wins, lambda arr: F.when(F.size(arr) > 0, F.map_from_entries(arr)))
 
 
+FIELDS = ["cc_no", "cc_provider", "txn_time", "txn_id", "merchant", "location", "country", "items", "amount",
+          "score"]
+
+
+def _reason(value: Column, parts: Column, ts: Column) -> Column:
+    """The first failed check, or null for a valid message."""
+    field = {name: _field(parts, i) for i, name in enumerate(FIELDS)}
+    return (
+        F.when(value.isNull(), F.lit(REASON_NULL))
+        .when(F.size(parts) != F.lit(FIELD_COUNT), F.lit(REASON_FIELDS))
+        .when(~field["cc_no"].rlike(CARD_RE), F.lit(REASON_CARD))
+        .when(ts.isNull(), F.lit(REASON_TIME))
+        .when(~field["amount"].rlike(DECIMAL_RE), F.lit(REASON_AMOUNT))
+        .when(~field["score"].rlike(INTEGER_RE) | field["score"].try_cast("int").isNull(), F.lit(REASON_SCORE))
+    )
+
+
 def check_message(value: str | Column = "value") -> tuple[Column, dict[str, Column]]:
     """The reject reason of a message (null when valid) and its raw fields."""
     v = F.col(value) if isinstance(value, str) else value
     parts = F.split(v, ";")
-    fields = {name: _field(parts, i) for i, name in enumerate(
-        ["cc_no", "cc_provider", "txn_time", "txn_id", "merchant", "location", "country",
-         "items", "amount", "score"])}
-    ts = _utc_time(fields["txn_time"])
-    reason = (
-        F.when(v.isNull(), F.lit(REASON_NULL))
-        .when(F.size(parts) != F.lit(FIELD_COUNT), F.lit(REASON_FIELDS))
-        .when(~fields["cc_no"].rlike(CARD_RE), F.lit(REASON_CARD))
-        .when(ts.isNull(), F.lit(REASON_TIME))
-        .when(~fields["amount"].rlike(DECIMAL_RE), F.lit(REASON_AMOUNT))
-        .when(~fields["score"].rlike(INTEGER_RE) | fields["score"].try_cast("int").isNull(),
-              F.lit(REASON_SCORE))
-    )
-    fields["txn_time_parsed"] = ts
-    return reason, fields
+    fields = {name: _field(parts, i) for i, name in enumerate(FIELDS)}
+    fields["txn_time_parsed"] = _utc_time(fields["txn_time"])
+    return _reason(v, parts, fields["txn_time_parsed"]), fields
 
 
 def calendar_columns(time_col: str | Column = "txn_time") -> dict[str, Column]:
@@ -134,10 +126,13 @@ def parse_transactions(messages: DataFrame, threshold: int = 5,
     ``keep`` names input columns to carry along (by default the partition
     and arrival time when present).
     """
-    reason, f = check_message("value")
-    flagged = messages.select("*", reason.alias("reject_reason"))
+    # Split and parse the time once; the checks and every output column read them.
+    split = messages.select("*", F.split(F.col("value"), ";").alias("_parts"))
+    timed = split.select("*", _utc_time(_field(F.col("_parts"), 2)).alias("_ts"))
+    flagged = timed.select("*", _reason(F.col("value"), F.col("_parts"), F.col("_ts")).alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
-    txn_time = f["txn_time_parsed"]
+    f = {name: _field(F.col("_parts"), i) for i, name in enumerate(FIELDS)}
+    txn_time = F.col("_ts")
     cols = {
         "txn_id": f["txn_id"],
         "cc_no": f["cc_no"],
