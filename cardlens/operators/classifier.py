@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.status import normalized_status
 from cardlens.operators.dedup import unique_transactions
 from cardlens.operators.search import FRAUD_TAG, has_tag
+from cardlens.sources.session import cut_lineage
 
 CATEGORICAL = ["status_n", "provider_n", "country_n"]
 NUMERIC = ["log_amount", "amount_missing", "hour_sin", "hour_cos", "weekend", "n_items",
@@ -118,6 +119,6 @@ def score_transactions(model: FraudModel, features: DataFrame, threshold: float
 
 def fraud_tag_classifier(tx: DataFrame) -> tuple[DataFrame, FraudModel]:
     """Train on stored transactions and score every transaction."""
-    features = fraud_features(tx).checkpoint(eager=True)
+    features = cut_lineage(fraud_features(tx))
     model = train_fraud_model(features)
     return score_transactions(model, features), model

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from cardlens.functions.money import spending_measures, sum_cents
 from cardlens.operators.dedup import latest_per_key, unique_transactions
+from cardlens.sources.session import cut_lineage
 
 GRAINS = ("hour", "day", "month", "year")
 
@@ -156,7 +157,7 @@ def checked_broadcast(small: DataFrame, max_bytes: int) -> tuple[DataFrame, bool
     count and the join share one computation and lineage stops here. Beyond
     the bound the frame is returned for an ordinary shuffle join.
     """
-    frozen = small.checkpoint(eager=True)
+    frozen = cut_lineage(small)
     if estimated_bytes(frozen, frozen.count()) <= max_bytes:
         return F.broadcast(frozen), True
     return frozen, False

@@ -17,6 +17,7 @@ from cardlens.functions.periods import between_moments
 from cardlens.operators import dashboard, facets
 from cardlens.operators.dedup import unique_transactions
 from cardlens.operators.search import Conditions, all_of
+from cardlens.sources.session import cut_lineage
 
 PANEL_COLUMNS = ["panel", "label", "bucket_start", "value"]
 
@@ -34,7 +35,7 @@ def dashboard_panels(tx: DataFrame, start, end, conditions: Conditions | None =
                      k: int = 10, facet_k: int = 100, page: int = 0, page_size: int = 100) -> DataFrame:
     """Count, three pies, histogram, two series, two declined facets and a table page."""
     preds = [between_moments(start, end)] + (conditions.predicates if conditions else [])
-    narrowed = unique_transactions(tx.where(all_of(*preds))).checkpoint(eager=True)
+    narrowed = cut_lineage(unique_transactions(tx.where(all_of(*preds))))
     parts = [
         _long(facets.count_transactions(narrowed), "count", value="n"),
         _long(dashboard.amount_by_status(narrowed, k), "amount_by_status", "value", value="total_amount"),

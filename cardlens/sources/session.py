@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -21,6 +21,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -28,19 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
     gets a fresh private folder, registered as its checkpoint folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
     if not folder:
-        sc = spark.sparkContext
-        folder = sc.getCheckpointDir()
+        folder = sc.getCheckpointDir() if sc is not None else None
         if not folder:
-            if not sc.master.startswith("local"):
+            if sc is None or not sc.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
             folder = tempfile.mkdtemp(prefix="cardlens-")
             sc.setCheckpointDir(folder)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    elif sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` under the shared checkpoint folder and return it with
+    its lineage cut, so a lost executor does not recompute everything before it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one job's output."""
     return f"{shared_folder(spark)}/cardlens/{name}-{uuid.uuid4().hex[:12]}"

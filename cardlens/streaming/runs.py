@@ -18,10 +18,14 @@ MESSAGE_FILES = "txn_messages*.parquet"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    """Whether ``path`` is a folder, asked of the cluster's file system."""
+    try:
+        sc = spark.sparkContext
+        p = sc._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+    except Exception:
+        return False
 
 
 def _source(spark: SparkSession, folder: str, glob: str, max_files: int | None) -> DataFrame:
