@@ -314,6 +314,20 @@ def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return velocity(_tx(spark, folder))
 
 
+def merchant_decline_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each merchant-hour's decline rate against its trailing week, with a spike flag."""
+    from cardlens.operators.alerts import merchant_decline_spikes as spikes
+
+    return spikes(_tx(spark, folder))
+
+
+def quarantine_rate_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of bad messages per minute of arrival."""
+    from cardlens.operators.alerts import quarantine_rate_by_minute as bad_rate
+
+    return bad_rate(_messages(spark, folder))
+
+
 # Approval metrics ---------------------------------------------------------
 
 def approval_by_minute(spark: SparkSession, folder: str) -> DataFrame:

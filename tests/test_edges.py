@@ -195,3 +195,17 @@ def test_hot_copies_and_hot_merchant(spark):
         rollups.merchant_day_detail(tx)).collect()}
     assert totals == {"Hot": (101, 201.0), "Cold": (1, 3.0)}
     assert search.transactions_page(tx, 0, 3).select("txn_id").first().txn_id == "copy"
+
+
+def test_decline_spike_against_trailing_week(spark):
+    from cardlens.operators.alerts import merchant_decline_spikes
+
+    calm = [dict(merchant="M", txn_time=f"2025-01-0{1 + i // 10} 0{i % 10}:00:00", status="Approved")
+            for i in range(30)]
+    burst = [dict(merchant="M", txn_time=f"2025-01-05 12:0{i}:00", status="Rejected" if i else "Approved")
+             for i in range(6)]
+    quiet = [dict(merchant="M", txn_time=f"2025-01-05 13:0{i}:00", status="Approved") for i in range(6)]
+    out = {r.hour.strftime("%d %H"): r for r in merchant_decline_spikes(txns(spark, calm + burst + quiet)).collect()}
+    spike = out["05 12"]
+    assert (spike.txns, spike.declines, spike.baseline_rate, spike.spike) == (6, 5, 0.0, True)
+    assert not out["05 13"].spike and not out["01 00"].spike
