@@ -42,15 +42,6 @@ def _utc_time(text: Column) -> Column:
     return F.when(shaped, F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def items_map(text: str | Column) -> Column:
-    """Basket text 'name->price,...' as a map; the last repeated name wins.
-
-    Pieces without '->' or with a price that is not a finite number are
-    dropped; names keep case and spaces. No remaining pair gives null.
-    """
-    return _items_map_pairwise(F.col(text) if isinstance(text, str) else text)
-
-
 def _bind(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
@@ -60,10 +51,16 @@ def _bind(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _items_map_pairwise(t: Column) -> Column:
-    """Split into pieces, keep well-formed name->price pairs, then drop every
-    pair whose name appears again later. Each intermediate array is bound
-    once, so no lambda re-evaluates the expression that built it."""
+def items_map(text: str | Column) -> Column:
+    """Basket text 'name->price,...' as a map; the last repeated name wins.
+
+    Pieces without '->' or with a price that is not a finite number are
+    dropped; names keep case and spaces. No remaining pair gives null.
+    The pieces are split, the well-formed pairs kept, and every pair whose
+    name appears again later dropped. Each intermediate array is bound once,
+    so no lambda re-evaluates the expression that built it.
+    """
+    t = F.col(text) if isinstance(text, str) else text
     pieces = F.split(t, ",")
     pairs = F.transform(pieces, lambda p: F.struct(
         F.when(F.instr(p, "->") > 0, F.substring_index(p, "->", 1)).alias("name"),
