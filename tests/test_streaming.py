@@ -95,3 +95,14 @@ def test_stream_matches_batch_parse(spark, sf0001):
     batch = valid_transactions(txn_messages(spark, sf0001)).dropDuplicates(["txn_id"])
     cols = ["txn_id", "cc_no", "txn_time", "amount", "score", "status"]
     assert sorted(streamed.select(cols).collect()) == sorted(batch.select(cols).collect())
+
+
+def test_message_copy_resumes_after_last_batch(spark):
+    src, base = tempfile.mkdtemp(prefix="msgs-"), tempfile.mkdtemp(prefix="copy-")
+    write_messages(src, "part-0.parquet", [(0, "2025-01-01 10:00:01", "a;b"), (1, "2025-01-01 10:00:02", None)])
+    first = runs.read_messages_stream(spark, src, glob="part-*.parquet", base=base)
+    assert sorted(r.msg_offset for r in first.collect()) == [0, 1]
+    write_messages(src, "part-1.parquet", [(2, "2025-01-01 10:00:03", "")])
+    again = runs.read_messages_stream(spark, src, glob="part-*.parquet", base=base)
+    rows = sorted((r.msg_offset, r.value) for r in again.collect())
+    assert rows == [(0, "a;b"), (1, None), (2, "")]
