@@ -161,6 +161,14 @@ def approval_by_bin(tx: DataFrame, digits: int = 6) -> DataFrame:
     return counts.select("bin", "total", "approved", rate("approved", "total").alias("approved_rate"))
 
 
+def bin_approval_by_hour(tx: DataFrame, digits: int = 6) -> DataFrame:
+    """Total, approved and approval rate per card prefix and UTC clock hour."""
+    flags = unique_transactions(tx.select("txn_id", "cc_no", "txn_time", is_approved().alias("approved")))
+    counts = (flags.groupBy(F.substring("cc_no", 1, digits).alias("bin"), clock_bucket("1 hour").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("total"), F.count_if("approved").alias("approved")))
+    return counts.select("bin", "hour", "total", "approved", rate("approved", "total").alias("approved_rate"))
+
+
 def confirmed_to_fraud_ratio(tx: DataFrame, period: str, as_of) -> DataFrame:
     """Confirmed (approved, not tagged fraudulent) against fraudulent rows in the last period."""
     rows = unique_transactions(tx.where(in_last(period, as_of))

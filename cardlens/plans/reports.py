@@ -351,6 +351,11 @@ def approval_by_bin(spark: SparkSession, folder: str, digits: int = 6) -> DataFr
     return approvals.approval_by_bin(_tx(spark, folder), digits)
 
 
+def bin_approval_by_hour(spark: SparkSession, folder: str, digits: int = 6) -> DataFrame:
+    """Approval rate per six-digit BIN and clock hour."""
+    return approvals.bin_approval_by_hour(_tx(spark, folder), digits)
+
+
 def confirmed_to_fraud_ratio(spark: SparkSession, folder: str, period: str = "day",
                              as_of: str = "2025-03-01 00:00:00") -> DataFrame:
     return approvals.confirmed_to_fraud_ratio(_tx(spark, folder), period, as_of)
