@@ -63,3 +63,18 @@ def test_compaction_keeps_every_row_in_few_files(spark, sf001):
     assert back.count() == want.count()
     per_day = [len(glob.glob(d + "/*.parquet")) for d in glob.glob(out + "/txn_date=*")]
     assert max(per_day) <= 2
+
+
+def test_large_batch_spreads_each_partition(spark):
+    out = tempfile.mkdtemp(prefix="append-") + "/t"
+    tx = txns(spark, [dict(txn_time=f"2025-01-0{1 + i % 2} 10:00:00", txn_id=f"t{i}") for i in range(40)])
+    # Tiny partitions would be merged back by adaptive execution; real batches are far larger.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tables.append_table(tx, out, 7, rows_per_file=10)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    day_files = [len(glob.glob(d + "/batch_id=7/*.parquet")) for d in glob.glob(out + "/txn_date=*")]
+    assert len(day_files) == 2 and max(day_files) > 1
+    tables.append_table(tx, out, 7, rows_per_file=10)
+    assert spark.read.parquet(out).count() == 40
