@@ -95,36 +95,43 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return path
 
 
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], rows_per_file: int = 2_000_000) -> str:
+    """Overwrite just the partitions ``df`` produces, in files of bounded size.
+
+    A small frame is grouped so each partition gets one file. A large one
+    (such as a backlog caught up in one batch) spreads each partition over
+    about ``rows / rows_per_file`` files by a hash of its plain columns, so
+    no single task writes a whole partition. Pass a persisted or
+    checkpointed frame: it is counted first.
+    """
+    buckets = max(1, math.ceil(df.count() / rows_per_file))
+    if buckets == 1:
+        grouped = df.repartition(*partition_by)
+    else:
+        plain = [f.name for f in df.schema.fields
+                 if not isinstance(f.dataType, (MapType, ArrayType, StructType))]
+        spread_key = F.pmod(F.xxhash64(*[F.col(c) for c in plain]), F.lit(buckets))
+        grouped = df.repartition(*partition_by, spread_key)
+    (grouped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by).parquet(path))
+    return path
+
+
 def append_table(df: DataFrame, path: str, batch_id: int | Column, date_from: str = "txn_time",
                  rows_per_file: int = 2_000_000) -> str:
     """Append one batch to a table partitioned by ``txn_date`` and ``batch_id``.
 
     The write overwrites only the partitions this batch produces, so writing
     the same batch again replaces its earlier rows instead of adding them
-    twice. ``txn_date`` is taken from ``date_from`` when absent.
-
-    A small batch is grouped so each partition gets one file. A large one
-    (a backlog caught up in one batch) spreads each partition over about
-    ``rows / rows_per_file`` files by a hash of its plain columns, so no
-    single task writes a whole day. Pass a persisted or checkpointed frame:
-    the batch is counted first.
+    twice. ``txn_date`` is taken from ``date_from`` when absent. File sizes
+    are bounded as in :func:`write_partitions`.
     """
     out = df
     if "txn_date" not in out.columns:
         out = out.withColumn("txn_date", F.to_date(F.col(date_from)))
     bid = batch_id if isinstance(batch_id, Column) else F.lit(int(batch_id))
     out = out.withColumn("batch_id", bid.cast("long"))
-    buckets = max(1, math.ceil(out.count() / rows_per_file))
-    if buckets == 1:
-        out = out.repartition("txn_date", "batch_id")
-    else:
-        plain = [f.name for f in out.schema.fields
-                 if not isinstance(f.dataType, (MapType, ArrayType, StructType))]
-        spread_key = F.pmod(F.xxhash64(*[F.col(c) for c in plain]), F.lit(buckets))
-        out = out.repartition("txn_date", "batch_id", spread_key)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("txn_date", "batch_id").parquet(path))
-    return path
+    return write_partitions(out, path, ["txn_date", "batch_id"], rows_per_file)
 
 
 def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:

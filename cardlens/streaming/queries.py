@@ -28,7 +28,7 @@ from cardlens.operators.approvals import MINUTE_COLUMNS, hour_to_date, rate
 from cardlens.operators.dedup import latest_per_key
 from cardlens.operators.ingest import parse_transactions
 from cardlens.sources.schemas import PARSED_TXN_COLUMNS, QUARANTINE_COLUMNS
-from cardlens.sources.tables import append_table
+from cardlens.sources.tables import append_table, write_partitions
 
 REDELIVERY_WINDOW = "1 day"
 
@@ -55,11 +55,8 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine:
     try:
         valid = batch.where(~F.col("rejected")).select("msg_offset", *PARSED_TXN_COLUMNS)
         append_table(valid, table, batch_id)
-        bad = batch.where(F.col("rejected"))
-        (bad.select(*QUARANTINE_COLUMNS)
-            .withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(quarantine))
+        bad = batch.where(F.col("rejected")).select(*QUARANTINE_COLUMNS)
+        write_partitions(bad.withColumn("batch_id", F.lit(batch_id).cast("long")), quarantine, ["batch_id"])
     finally:
         batch.unpersist()
 
@@ -93,9 +90,12 @@ def minute_stream(messages: DataFrame, redelivery_window: str = REDELIVERY_WINDO
 
 
 def write_minute_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(out))
+    """Store the minutes this batch changed, with their absolute counts."""
+    batch = batch.persist()
+    try:
+        write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), out, ["batch_id"])
+    finally:
+        batch.unpersist()
 
 
 def start_approval_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str = "1 minute",
