@@ -89,6 +89,30 @@ def between_moments(start, end, time_col: str = "txn_time") -> Column:
     return cond
 
 
+def time_bounds(df, start=None, end=None, start_inclusive: bool = True, end_inclusive: bool = True,
+                time_col: str = "txn_time", date_col: str = "txn_date") -> Column:
+    """Time range predicate for ``df``; either bound may be None.
+
+    When the frame carries the UTC date partition key (``txn_date``), the
+    matching date bounds are added too: a timestamp filter alone cannot
+    prune date partitions, a date filter can.
+    """
+    t = F.col(time_col)
+    cond = F.lit(True)
+    s = parse_moment(start) if start is not None else None
+    e = parse_moment(end) if end is not None else None
+    if s is not None:
+        cond = cond & ((t >= moment_lit(s)) if start_inclusive else (t > moment_lit(s)))
+    if e is not None:
+        cond = cond & ((t <= moment_lit(e)) if end_inclusive else (t < moment_lit(e)))
+    if time_col == "txn_time" and date_col in df.columns:
+        if s is not None:
+            cond = cond & (F.col(date_col) >= F.lit(s.date()))
+        if e is not None:
+            cond = cond & (F.col(date_col) <= F.lit(e.date()))
+    return cond
+
+
 @dataclass(frozen=True)
 class Gap:
     """A bucket width: ``n`` fixed units, or ``n`` calendar months."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cardlens.functions.periods import clock_bucket, in_last, moment_lit, parse_moment, period_start
+from cardlens.functions.periods import clock_bucket, moment_lit, parse_moment, period_start, time_bounds
 from cardlens.functions.status import is_approved
 from cardlens.operators.dedup import unique_transactions
 from cardlens.operators.search import FRAUD_TAG, has_tag
@@ -81,7 +81,7 @@ def fill_minutes(counts: DataFrame, grid: DataFrame) -> DataFrame:
 def approval_by_minute_filled(tx: DataFrame, start, end) -> DataFrame:
     """Per-minute counts for every minute start in [start, end), zero rows for idle ones."""
     s, e = parse_moment(start), parse_moment(end)
-    narrowed = tx.where((F.col("txn_time") >= moment_lit(s)) & (F.col("txn_time") < moment_lit(e)))
+    narrowed = tx.where(time_bounds(tx, s, e, end_inclusive=False))
     counts = minute_counts(approved_flags(narrowed))
     grid = minute_grid(tx.sparkSession, s, e)
     return with_minute_rate(fill_minutes(counts, grid)).orderBy("time")
@@ -138,8 +138,7 @@ def approval_at_minute(tx: DataFrame, minute) -> DataFrame:
     """Counts and rates for one minute and for its hour up to the end of that minute."""
     m = parse_moment(minute).replace(second=0, microsecond=0)
     hour_start = m.replace(minute=0)
-    narrowed = tx.where((F.col("txn_time") >= moment_lit(hour_start))
-                        & (F.col("txn_time") < moment_lit(m + timedelta(minutes=1))))
+    narrowed = tx.where(time_bounds(tx, hour_start, m + timedelta(minutes=1), end_inclusive=False))
     flags = approved_flags(narrowed)
     in_minute = F.col("txn_time") >= moment_lit(m)
     agg = flags.agg(
@@ -171,7 +170,7 @@ def bin_approval_by_hour(tx: DataFrame, digits: int = 6) -> DataFrame:
 
 def confirmed_to_fraud_ratio(tx: DataFrame, period: str, as_of) -> DataFrame:
     """Confirmed (approved, not tagged fraudulent) against fraudulent rows in the last period."""
-    rows = unique_transactions(tx.where(in_last(period, as_of))
+    rows = unique_transactions(tx.where(time_bounds(tx, period_start(as_of, period)))
                                .select("txn_id", is_approved().alias("approved"),
                                        has_tag(FRAUD_TAG).alias("fraud")))
     agg = rows.agg(F.count_if(F.col("approved") & ~F.col("fraud")).alias("confirmed"),
@@ -184,7 +183,7 @@ def confirmed_to_fraud_ratio(tx: DataFrame, period: str, as_of) -> DataFrame:
 def _per_minute_since(tx: DataFrame, as_of, measure: str) -> DataFrame:
     bound = period_start(as_of, "year")
     floor_bound = bound.replace(second=0, microsecond=0)
-    counts = minute_counts(approved_flags(tx.where(F.col("txn_time") >= moment_lit(floor_bound))))
+    counts = minute_counts(approved_flags(tx.where(time_bounds(tx, floor_bound))))
     return counts.where(F.col("time") >= moment_lit(bound)).select(measure, "time").orderBy("time")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.money import exact_sum
 from cardlens.functions.periods import (
-    clock_bucket, moment_lit, parse_moment, range_bucket_count, range_bucket_index, range_bucket_start,
+    clock_bucket, parse_moment, range_bucket_count, range_bucket_index, range_bucket_start, time_bounds,
 )
 from cardlens.functions.status import is_declined, normalized_status
 from cardlens.operators.dedup import top_per_group, unique_transactions
@@ -52,8 +52,7 @@ def count_histogram(tx: DataFrame, start, end, gap: str) -> DataFrame:
     """Transactions per bucket [start + i*gap, start + (i+1)*gap) before ``end``, zero-filled."""
     s, e = parse_moment(start), parse_moment(end)
     n = range_bucket_count(s, e, gap)
-    rows = unique_transactions(tx.where((F.col("txn_time") >= moment_lit(s))
-                                        & (F.col("txn_time") < moment_lit(e))).select("txn_id", "txn_time"))
+    rows = unique_transactions(tx.where(time_bounds(tx, s, e, end_inclusive=False)).select("txn_id", "txn_time"))
     counts = rows.groupBy(range_bucket_index(s, gap).alias("i")).agg(F.count(F.lit(1)).alias("n"))
     grid = tx.sparkSession.range(n).withColumnRenamed("id", "i")
     return (grid.join(counts, "i", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.patterns import card_prefix
-from cardlens.functions.periods import between_moments, in_last
+from cardlens.functions.periods import period_start, time_bounds
 from cardlens.functions.status import normalized_status
 from cardlens.functions.text import words
 from cardlens.operators.dedup import unique_transactions
@@ -22,7 +22,7 @@ FACET_FIELDS = ("merchant", "cc_provider")
 
 def count_transactions(tx: DataFrame, start=None, end=None) -> DataFrame:
     """One row ``n``: transactions with ``start <= txn_time <= end`` (all without bounds)."""
-    narrowed = tx.where(between_moments(start, end)).select("txn_id")
+    narrowed = tx.where(time_bounds(tx, start, end)).select("txn_id")
     return unique_transactions(narrowed).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -74,9 +74,9 @@ def status_counts(tx: DataFrame) -> DataFrame:
 
 def status_counts_in_last(tx: DataFrame, period: str, as_of) -> DataFrame:
     """Status counts over ``txn_time >= as_of - period`` (later rows count too)."""
-    return status_counts(tx.where(in_last(period, as_of)))
+    return status_counts(tx.where(time_bounds(tx, period_start(as_of, period))))
 
 
 def card_status_counts_in_last(tx: DataFrame, prefix: str, period: str, as_of) -> DataFrame:
     """Status counts in the last period for cards matching ``prefix*``."""
-    return status_counts(tx.where(card_prefix(prefix) & in_last(period, as_of)))
+    return status_counts(tx.where(card_prefix(prefix) & time_bounds(tx, period_start(as_of, period))))

@@ -98,11 +98,10 @@ def card_year_summary(tx: DataFrame, cc_no: str, year: int) -> DataFrame:
 
     The card and the year's time range are filtered on the raw scan.
     """
-    from cardlens.functions.periods import moment_lit
+    from cardlens.functions.periods import time_bounds
 
     start, end = f"{year:04d}-01-01 00:00:00", f"{year + 1:04d}-01-01 00:00:00"
-    narrowed = tx.where((F.col("cc_no") == F.lit(cc_no)) & (F.col("txn_time") >= moment_lit(start))
-                        & (F.col("txn_time") < moment_lit(end)))
+    narrowed = tx.where((F.col("cc_no") == F.lit(cc_no)) & time_bounds(tx, start, end, end_inclusive=False))
     return card_rollup(narrowed, "year")
 
 
@@ -193,12 +192,11 @@ def merchant_day_transactions(tx: DataFrame, merchant: str, day: int, txn_time=N
     """
     from datetime import datetime, timedelta
 
-    from cardlens.functions.periods import moment_lit
+    from cardlens.functions.periods import moment_lit, time_bounds
 
     d = datetime.strptime(str(day), "%Y%m%d")
     narrowed = tx.where((F.col("merchant") == F.lit(merchant))
-                        & (F.col("txn_time") >= moment_lit(d))
-                        & (F.col("txn_time") < moment_lit(d + timedelta(days=1))))
+                        & time_bounds(tx, d, d + timedelta(days=1), end_inclusive=False))
     report = merchant_day_report(narrowed, broadcast_bytes=0)
     if txn_time is not None:
         report = report.where(F.col("txn_time") == moment_lit(txn_time))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.patterns import card_matches
-from cardlens.functions.periods import between_moments, in_last, moment_lit, parse_moment
+from cardlens.functions.periods import between_moments, parse_moment, period_start, time_bounds
 from cardlens.functions.status import is_declined, status_equals
 from cardlens.functions.text import SEARCHABLE_FIELDS, holds_words
 from cardlens.operators.dedup import newest_unique, unique_transactions
@@ -49,14 +49,14 @@ def card_day_transactions(tx: DataFrame, cc_no: str, date: str) -> DataFrame:
     day = parse_moment(date).replace(hour=0, minute=0, second=0, microsecond=0)
     from datetime import timedelta
 
-    rows = search(tx, F.col("cc_no") == F.lit(cc_no), F.col("txn_time") >= moment_lit(day),
-                  F.col("txn_time") < moment_lit(day + timedelta(days=1)))
+    rows = search(tx, F.col("cc_no") == F.lit(cc_no),
+                  time_bounds(tx, day, day + timedelta(days=1), end_inclusive=False))
     return rows.orderBy(F.col("txn_time").desc(), F.col("txn_id"))
 
 
 def card_transaction_at(tx: DataFrame, cc_no: str, txn_time) -> DataFrame:
     """Transactions with this card and exact time; two ids can share both."""
-    return search(tx, F.col("cc_no") == F.lit(cc_no), F.col("txn_time") == moment_lit(txn_time))
+    return search(tx, F.col("cc_no") == F.lit(cc_no), time_bounds(tx, txn_time, txn_time))
 
 
 def transactions_over(tx: DataFrame, amount: float = 0) -> DataFrame:
@@ -89,12 +89,13 @@ def fraud_by_card(tx: DataFrame, pattern: str) -> DataFrame:
 
 def fraud_in_last(tx: DataFrame, period: str, as_of) -> DataFrame:
     """Rows tagged fraudulent with ``txn_time >= as_of - period`` (no upper bound)."""
-    return search(tx, in_last(period, as_of), F.col("tags").isNotNull(), has_tag(FRAUD_TAG))
+    return search(tx, time_bounds(tx, period_start(as_of, period)), F.col("tags").isNotNull(),
+                  has_tag(FRAUD_TAG))
 
 
 def transactions_between(tx: DataFrame, start, end) -> DataFrame:
     """The dashboard time filter: ``start <= txn_time <= end``."""
-    return search(tx, between_moments(start, end))
+    return search(tx, time_bounds(tx, start, end))
 
 
 def declined_transactions(tx: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.functions.periods import moment_lit, parse_moment
+from cardlens.functions.periods import parse_moment, time_bounds
 
 from cardlens.operators import approvals, dashboard, facets, ingest, rollups, search, sketches
 from cardlens.operators.dedup import latest_per_key as keep_latest
@@ -109,8 +109,8 @@ def export_json(spark: SparkSession, folder: str, day: str = "2025-02-14", out:
     """Write one UTC day's transactions as JSON lines and read them back."""
     out = out or work_path(spark, "export")
     d = parse_moment(day).replace(hour=0, minute=0, second=0, microsecond=0)
-    rows = search.search(_tx(spark, folder), F.col("txn_time") >= moment_lit(d),
-                         F.col("txn_time") < moment_lit(d + timedelta(days=1)))
+    tx = _tx(spark, folder)
+    rows = search.search(tx, time_bounds(tx, d, d + timedelta(days=1), end_inclusive=False))
     tables.export_json(rows, out)
     return tables.read_json(spark, out, CARD_TXNS)
 

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.periods import moment_lit, parse_moment
+from cardlens.functions.periods import moment_lit, parse_moment, time_bounds
 from cardlens.sources.tables import _check_not_reading
 
 
@@ -23,7 +23,7 @@ def expire_rows(df: DataFrame, as_of, ttl_seconds: int = 86_400, time_col: str =
     row groups whose times all lie before it.
     """
     bound = parse_moment(as_of) - timedelta(seconds=ttl_seconds)
-    return df.where(F.col(time_col) > moment_lit(bound))
+    return df.where(time_bounds(df, bound, start_inclusive=False, time_col=time_col))
 
 
 def write_retained(df: DataFrame, out: str, as_of, ttl_seconds: int = 86_400,

@@ -46,3 +46,24 @@ def test_no_python_evaluation(spark, sf001, name):
     text = plan(getattr(reports, name)(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text, f"{name} evaluates Python: {node}"
+
+
+def test_time_filters_prune_date_partitions(spark, sf001):
+    import tempfile
+
+    from cardlens.operators import facets, search
+    from cardlens.sources import maintenance, tables
+    from tests.conftest import assert_same_rows, rows_of_spark
+
+    raw = tables.card_txns(spark, sf001)
+    out = tempfile.mkdtemp(prefix="days-") + "/t"
+    maintenance.compact_closed_days(raw, "2025-03-05", out)
+    days = spark.read.parquet(out)
+    found = search.fraud_in_last(days, "day", "2025-02-15 00:00:00")
+    (scan,) = scan_lines(found)
+    assert "PartitionFilters: [isnotnull(txn_date" in scan and "txn_date" in scan.split("PartitionFilters:")[1]
+    assert_same_rows(rows_of_spark(found.drop("txn_date")),
+                     rows_of_spark(search.fraud_in_last(raw, "day", "2025-02-15 00:00:00")), label="fraud")
+    n_days = facets.count_transactions(days, "2025-02-01 00:00:00", "2025-02-07 23:59:59.999").first().n
+    n_raw = facets.count_transactions(raw, "2025-02-01 00:00:00", "2025-02-07 23:59:59.999").first().n
+    assert n_days == n_raw
