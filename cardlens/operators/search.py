@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.patterns import card_matches
-from cardlens.functions.periods import between_moments, parse_moment, period_start, time_bounds
+from cardlens.functions.periods import parse_moment, period_start, time_bounds
 from cardlens.functions.status import is_declined, status_equals
 from cardlens.functions.text import SEARCHABLE_FIELDS, holds_words
 from cardlens.operators.dedup import newest_unique, unique_transactions
@@ -124,12 +124,22 @@ def search_items(tx: DataFrame, item: str, low: float | None = None,
 
 @dataclass
 class Conditions:
-    """Builder of ad-hoc search conditions; every added condition must hold."""
+    """Builder of ad-hoc search conditions; every added condition must hold.
+
+    Time ranges are kept apart and resolved against the searched frame, so
+    they also bound its date partitions when it has them.
+    """
 
     predicates: list
+    time_ranges: list
 
     def __init__(self):
         self.predicates = []
+        self.time_ranges = []
+
+    def resolve(self, df: DataFrame) -> list:
+        """All conditions as predicates over ``df``."""
+        return self.predicates + [time_bounds(df, start, end) for start, end in self.time_ranges]
 
     def words(self, field: str, text: str) -> "Conditions":
         if field not in SEARCHABLE_FIELDS:
@@ -145,7 +155,7 @@ class Conditions:
         return self
 
     def time_between(self, start=None, end=None) -> "Conditions":
-        self.predicates.append(between_moments(start, end))
+        self.time_ranges.append((start, end))
         return self
 
     def status(self, value: str) -> "Conditions":
@@ -163,7 +173,7 @@ class Conditions:
 
 def search_transactions(tx: DataFrame, conditions: Conditions) -> DataFrame:
     """Ad-hoc search: transactions meeting all the given conditions."""
-    return search(tx, *conditions.predicates)
+    return search(tx, *conditions.resolve(tx))
 
 
 def transactions_page(tx: DataFrame, page: int = 0, size: int = 100) -> DataFrame:

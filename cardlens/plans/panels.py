@@ -34,7 +34,7 @@ def _long(df: DataFrame, panel: str, label=None, bucket=None, value=None) -> Dat
 def dashboard_panels(tx: DataFrame, start, end, conditions: Conditions | None = None, gap: str = "1 hour",
                      k: int = 10, facet_k: int = 100, page: int = 0, page_size: int = 100) -> DataFrame:
     """Count, three pies, histogram, two series, two declined facets and a table page."""
-    preds = [time_bounds(tx, start, end)] + (conditions.predicates if conditions else [])
+    preds = [time_bounds(tx, start, end)] + (conditions.resolve(tx) if conditions else [])
     narrowed = cut_lineage(unique_transactions(tx.where(all_of(*preds))))
     parts = [
         _long(facets.count_transactions(narrowed), "count", value="n"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.periods import clock_bucket
 from cardlens.operators.approvals import MINUTE_COLUMNS, hour_to_date, rate
-from cardlens.operators.dedup import latest_per_key
+from cardlens.operators.dedup import latest_per_key, unique_transactions
 from cardlens.operators.ingest import parse_transactions
 from cardlens.sources.schemas import PARSED_TXN_COLUMNS, QUARANTINE_COLUMNS
 from cardlens.sources.tables import append_table, write_partitions
@@ -71,10 +71,12 @@ def start_ingest(messages: DataFrame, table: str, quarantine: str, checkpoint: s
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """Stored transactions, each ``txn_id`` once (the earliest stored copy)."""
-    stored = spark.read.parquet(table)
-    first = latest_per_key(stored.withColumn("_order", -F.col("msg_offset")), ["txn_id"], ["_order"])
-    return first.select(*PARSED_TXN_COLUMNS)
+    """Stored transactions, each ``txn_id`` once.
+
+    A redelivered message carries the same text, so it parses to the same
+    row; any redelivery stored after the watermark collapses here.
+    """
+    return unique_transactions(spark.read.parquet(table).select(*PARSED_TXN_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
