@@ -149,6 +149,11 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
     return rows * (8 + sum(_type_bytes(f.dataType) for f in df.schema.fields))
 
 
+def merchant_day_totals_of(tx: DataFrame) -> DataFrame:
+    """Merchant-day totals straight from stored transactions."""
+    return merchant_day_totals(merchant_day_detail(tx))
+
+
 def checked_broadcast(small: DataFrame, max_bytes: int) -> tuple[DataFrame, bool]:
     """Broadcast ``small`` only if a count proves it is at most ``max_bytes``.
 
