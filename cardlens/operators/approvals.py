@@ -72,10 +72,18 @@ def minute_grid(spark: SparkSession, start, end) -> DataFrame:
 
 
 def fill_minutes(counts: DataFrame, grid: DataFrame) -> DataFrame:
-    """Counts on every minute of the grid; idle minutes get zeros."""
-    joined = grid.join(counts, "time", "left")
-    return joined.select("time", F.coalesce("ttl_txn_min", F.lit(0)).cast("long").alias("ttl_txn_min"),
-                         F.coalesce("approved_txn_min", F.lit(0)).cast("long").alias("approved_txn_min"))
+    """Counts on every minute of the grid; idle minutes get zeros.
+
+    The grid's zero rows are unioned with the counts and summed per minute:
+    one aggregation with a map-side step, and no join whose strategy would
+    depend on size estimates. ``counts`` must lie within the grid.
+    """
+    zeros = grid.select("time", F.lit(0).cast("long").alias("ttl_txn_min"),
+                        F.lit(0).cast("long").alias("approved_txn_min"))
+    both = counts.select("time", F.col("ttl_txn_min").cast("long").alias("ttl_txn_min"),
+                         F.col("approved_txn_min").cast("long").alias("approved_txn_min")).unionByName(zeros)
+    return both.groupBy("time").agg(F.sum("ttl_txn_min").alias("ttl_txn_min"),
+                                    F.sum("approved_txn_min").alias("approved_txn_min"))
 
 
 def approval_by_minute_filled(tx: DataFrame, start, end) -> DataFrame:

@@ -49,15 +49,19 @@ def amount_by_provider(tx: DataFrame, k: int = 10) -> DataFrame:
 
 
 def count_histogram(tx: DataFrame, start, end, gap: str) -> DataFrame:
-    """Transactions per bucket [start + i*gap, start + (i+1)*gap) before ``end``, zero-filled."""
+    """Transactions per bucket [start + i*gap, start + (i+1)*gap) before ``end``, zero-filled.
+
+    Every bucket contributes a zero row and every transaction a one; a
+    single aggregation sums them, so empty buckets need no join.
+    """
     s, e = parse_moment(start), parse_moment(end)
     n = range_bucket_count(s, e, gap)
     rows = unique_transactions(tx.where(time_bounds(tx, s, e, end_inclusive=False)).select("txn_id", "txn_time"))
-    counts = rows.groupBy(range_bucket_index(s, gap).alias("i")).agg(F.count(F.lit(1)).alias("n"))
-    grid = tx.sparkSession.range(n).withColumnRenamed("id", "i")
-    return (grid.join(counts, "i", "left")
-            .select(range_bucket_start(s, gap, "i").alias("bucket_start"),
-                    F.coalesce("n", F.lit(0)).cast("long").alias("count"))
+    hits = rows.select(range_bucket_index(s, gap).alias("i"), F.lit(1).cast("long").alias("n"))
+    zeros = tx.sparkSession.range(n).select(F.col("id").alias("i"), F.lit(0).cast("long").alias("n"))
+    counts = hits.unionByName(zeros).groupBy("i").agg(F.sum("n").alias("n"))
+    return (counts.select(range_bucket_start(s, gap, "i").alias("bucket_start"),
+                          F.col("n").cast("long").alias("count"))
             .orderBy("bucket_start"))
 
 
