@@ -6,16 +6,18 @@ size-aware. A large set enters the inverted lists of those first shingles. A
 small set enumerates the pairs among them instead, as far as that costs less than
 reading the lists: a pair of shingles is shared by far fewer sets than one.
 
-Equal sets count as one. A list's sets are first compared with the list's
-smallest only, and what is linked then need not be compared again. The other
-pairs of a list follow, so no link between different sets is lost.
+Equal sets count as one. A list's sets are first compared with one set of the
+list only, and what is linked then need not be compared again. The other pairs of a
+list follow, so no link between different sets is lost. Bit maps of the sets rule out
+most of the pairs that are not similar before the sets themselves are compared.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,14 @@ WIDTH = 5
 PERCENT = 75
 #: Largest set that may enumerate pairs: it has at most 66.
 SMALL = 40
+#: Rounds in which a list's sets are compared with one of them, before all other pairs.
+STAR_TURNS = 2
+#: Buckets in which shingles are counted. More of them tell rare shingles apart in larger corpora.
+COUNTED = 1 << 21
+#: 64-bit words of a set's bit map.
+MAP = 16
 _LISTS = "key long, set long, size int, room int"
+_BITS = "struct<" + ",".join(f"b{i}:bigint" for i in range(MAP)) + ">"
 
 
 def first_shingles(size: int, percent: int, common: int) -> int:
@@ -60,7 +69,7 @@ def set_number(shingles: np.ndarray) -> int:
 def _keys(shingles: np.ndarray, counts: np.ndarray, percent: int, small: int) -> tuple[np.ndarray, np.ndarray]:
     """The lists that a set enters, and how many shingles it can share from there on."""
     size, keys, rooms = len(shingles), [], []
-    ordered = shingles[np.argsort(counts[bucket(shingles)], kind="stable")]
+    ordered = shingles[np.argsort(counts[bucket(shingles, COUNTED)], kind="stable")]
     if size > small:
         last = first_shingles(size, percent, 1)
         keys.append(ordered[:last])
@@ -79,33 +88,49 @@ def _pairs(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(count, 1)
 
 
+def bit_map(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each shingle, at a place that its hash tells."""
+    bits = np.zeros(64 * MAP, np.uint8)
+    bits[(shingles >> np.uint64(40)) % np.uint64(64 * MAP)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def numbered_sets(docs: DataFrame, width: int = WIDTH) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, size, set) of every document, and the corpus's shingle counts by bucket."""
+    """(doc_id, size, set, bits) of every document, and the corpus's shingle counts by bucket."""
+    id_type = docs.schema["doc_id"].dataType
+    schema = f"doc_id {id_type.simpleString()}, size int, set long, bits {_BITS}, block int, counts binary"
+    layout = docs.sparkSession.createDataFrame([], schema).toArrow().schema
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
+        def row(*columns: pa.Array | None) -> pa.RecordBatch:
+            length = max(len(c) for c in columns if c is not None)
+            return pa.RecordBatch.from_arrays(
+                [pa.nulls(length, f.type) if c is None else c for c, f in zip(columns, layout)], layout.names)
+
+        counts = np.zeros(COUNTED, np.int64)
         for batch in batches:
-            sizes, numbers = [], []
+            if not len(batch):
+                continue
+            sizes, numbers, maps, shingles, waiting = [], [], [], [], 0
             for found in shingle_sets(batch["text"], width):
                 sizes.append(len(found))
                 numbers.append(set_number(found))
-                np.add.at(counts, bucket(found), 1)
-            yield _wide(batch["doc_id"], sizes, numbers)
-        parts = table_parts(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(parts), id_arrow[0]), *(pa.nulls(len(parts), t) for t in (pa.int32(), pa.int64())), *parts.columns],
-            ["doc_id", "size", "set", "block", "counts"])
-
-    id_type = docs.schema["doc_id"].dataType
-    id_arrow = [docs.select("doc_id").limit(0).toArrow().schema.field(0).type]
-
-    def _wide(ids: pa.Array, sizes: list, numbers: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [ids, pa.array(sizes, pa.int32()), pa.array(numbers, pa.int64()), pa.nulls(len(ids), pa.int32()),
-             pa.nulls(len(ids), pa.binary())], ["doc_id", "size", "set", "block", "counts"])
-
-    found = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        measure, f"doc_id {id_type.simpleString()}, size int, set long, block int, counts binary"))
-    return found.where("size IS NOT NULL").select("doc_id", "size", "set"), added(found.where("block IS NOT NULL"))
+                maps.append(bit_map(found))
+                shingles.append(found)
+                waiting += len(found)
+                if waiting > COUNTED:
+                    counts += np.bincount(bucket(np.concatenate(shingles), COUNTED), minlength=COUNTED)
+                    shingles, waiting = [], 0
+            if waiting:
+                counts += np.bincount(bucket(np.concatenate(shingles), COUNTED), minlength=COUNTED)
+            bits = np.stack(maps)
+            yield row(batch["doc_id"], pa.array(sizes, pa.int32()), pa.array(numbers, pa.int64()),
+                      pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(bits[:, i])) for i in range(MAP)],
+                                                 [f"b{i}" for i in range(MAP)]), None, None)
+        yield row(None, None, None, None, *table_parts(counts).columns)
+
+    found = cut_lineage(docs.select("doc_id", "text").mapInArrow(measure, schema))
+    return found.where("size IS NOT NULL").select("doc_id", "size", "set", "bits"), added(found.where("block IS NOT NULL"))
 
 
 def shared_lists(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -135,48 +160,46 @@ def shared_lists(docs: DataFrame, counts: np.ndarray, width: int, percent: int)
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["key", "set", "size", "room"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Drops lists of one set, and adds to each row the first of its list. Holds one row between batches."""
+        """Drops repeated entries and lists of one set. Holds one row between batches."""
         last: np.ndarray | None = None
-        begin = None
+        in_list = False
         for batch in batches:
             rows = np.stack([batch[c].to_numpy().astype(np.int64) for c in ("key", "set", "size", "room")], axis=1)
             rows = rows if last is None else np.concatenate((last, rows))
             fresh = np.ones(len(rows), bool)
             fresh[1:] = (rows[1:, :2] != rows[:-1, :2]).any(axis=1)
             rows = rows[fresh]
-            starts = np.ones(len(rows), bool)
-            starts[1:] = rows[1:, 0] != rows[:-1, 0]
-            firsts = rows[np.maximum.accumulate(np.where(starts, np.arange(len(rows)), 0))]
-            if begin is not None and begin[0] == rows[0, 0]:
-                same = rows[:, 0] == begin[0]
-                firsts[same] = begin
-            alone = starts & np.append(starts[1:], False)
-            if begin is not None and begin[0] == rows[0, 0] and (begin != rows[0]).any():
-                alone[0] = False
-            keep = ~alone
-            keep[-1] = False
-            last, begin = rows[-1:], firsts[-1]
-            if keep.any():
-                yield _listed(rows[keep], firsts[keep])
-        if last is not None and (begin != last[0]).any():
-            yield _listed(last, begin[None])
+            same = rows[1:, 0] == rows[:-1, 0]
+            keep = np.append(in_list, same) | np.append(same, False)
+            last, in_list = rows[-1:], bool(keep[-1])
+            if keep[:-1].any():
+                yield _listed(rows[:-1][keep[:-1]])
+        if in_list:
+            yield _listed(last)
 
     entries = docs.select("text").mapInArrow(enter, _LISTS)
-    return cut_lineage(entries.repartition("key").sortWithinPartitions("key", "set").mapInArrow(
-        shared, _LISTS + ", first long, first_size int, first_room int"))
+    return cut_lineage(entries.repartition("key").sortWithinPartitions("key", "set").mapInArrow(shared, _LISTS))
 
 
-def _listed(rows: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
-    whole, half = np.int64, np.int32
-    columns = [(rows[:, 0], whole), (rows[:, 1], whole), (rows[:, 2], half), (rows[:, 3], half),
-               (firsts[:, 1], whole), (firsts[:, 2], half), (firsts[:, 3], half)]
-    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).astype(t)) for c, t in columns],
-                                      ["key", "set", "size", "room", "first", "first_size", "first_room"])
+def _listed(rows: np.ndarray) -> pa.RecordBatch:
+    types = (np.int64, np.int64, np.int32, np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(rows[:, i].astype(t)) for i, t in enumerate(types)],
+                                      ["key", "set", "size", "room"])
 
 
-def _possible(size: Column, room: Column, other_size: Column, other_room: Column, percent: int) -> Column:
-    """Whether two sets can be similar if this list is the first that they share."""
-    return F.least(room, other_room) * (100 + percent) >= (size + other_size) * percent
+def _possible(one: str, two: str, percent: int) -> Column:
+    """Whether two sets of a list can be similar.
+
+    If the list is the first that they share, they have no more in common than the room that is left
+    in each. Nor do they share what has a bit in one map only.
+    """
+    size, other = F.col(f"{one}size"), F.col(f"{two}size")
+    maps = [(F.col(f"{one}bits.b{i}"), F.col(f"{two}bits.b{i}")) for i in range(MAP)]
+    alone = reduce(add, (F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in maps))
+    other_alone = reduce(add, (F.bit_count(b.bitwiseAND(F.bitwise_not(a))) for a, b in maps))
+    least = (size + other) * percent
+    return ((F.least(f"{one}room", f"{two}room") * (100 + percent) >= least)
+            & (F.least(size - alone, other - other_alone) * (100 + percent) >= least))
 
 
 def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -203,6 +226,52 @@ def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
                        .where(common * 100 >= (F.size("one") + F.size("two") - common) * percent).select("a", "b"))
 
 
+def _named(lists: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The lists whose sets are not all linked yet, with each set's component and the list's main one."""
+    if labels is None:
+        return lists.withColumn("component", F.col("set")).withColumn("main", F.lit(None).cast("long"))
+    named = cut_lineage(lists.join(labels.withColumnRenamed("node", "set"), "set", "left")
+                        .withColumn("component", F.coalesce("component", "set")))
+    # The smallest number is likely that of the largest component.
+    torn = named.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("most"))
+    return named.join(torn.where("main != most").drop("most"), "key")
+
+
+def _against_one(named: DataFrame, maps: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs of each set with one of its list: one of the main component, if there is any."""
+    entry = F.struct("set", "size", "room")
+    picked = F.xxhash64(F.lit(turn), "set")
+    inside = F.coalesce(F.col("component") == F.col("main"), F.lit(True))
+    ones = named.where(inside).groupBy("key").agg(F.min(F.struct(picked.alias("luck"), entry.alias("one")))["one"].alias("one"))
+    outside = named.where(~inside | F.col("main").isNull())
+    pairs = (outside.join(ones, "key").where(F.col("set") != F.col("one.set"))
+             .groupBy("set", "size", F.col("one.set").alias("other_set"), F.col("one.size").alias("other_size"))
+             .agg(F.max(F.least("room", "one.room")).alias("room")).withColumn("other_room", F.col("room")))
+    return _pairs_of(pairs.join(maps, "set").join(_other(maps), "other_set").where(_possible("", "other_", percent)))
+
+
+def _apart(named: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a list's sets that are in different components and can be similar."""
+    named = named.join(maps, "set")
+    return _pairs_of(named.where("component != main").join(_other(named), "key").where(
+        (F.col("component") != F.col("other_component")) & _possible("", "other_", percent)))
+
+
+def _other(df: DataFrame) -> DataFrame:
+    return df.select(*(F.col(c).alias(c if c == "key" else f"other_{c}") for c in df.columns))
+
+
+def _pairs_of(df: DataFrame) -> DataFrame:
+    return df.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"))
+
+
+def _joined_labels(links: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Components of the links and of what was linked before."""
+    if labels is not None:
+        links = links.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return cut_lineage(components(links))
+
+
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -214,23 +283,15 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     """
     members, counts = numbered_sets(docs, width)
     lists = shared_lists(docs, counts, width, percent)
-    size, room = F.col("size"), F.col("room")
-    stars = lists.where((F.col("set") != F.col("first")) & _possible(size, room, F.col("first_size"), F.col("first_room"), percent))
-    links = linked(docs, stars.select(F.col("first").alias("a"), F.col("set").alias("b")), width, percent)
-    labels = cut_lineage(components(links))
-
-    named = lists.select("key", "set", "size", "room").join(
-        labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    named = cut_lineage(named)
-    torn = named.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("most")).where("main != most")
-    rest = named.join(torn.drop("most"), "key")
-    other = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("set", "size", "room", "component")))
-    apart = rest.where("component != main").join(other, "key").where(
-        (F.col("component") != F.col("other_component"))
-        & _possible(size, room, F.col("other_size"), F.col("other_room"), percent))
-    pairs = apart.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"))
-    more = linked(docs, pairs, width, percent)
-    labels = components(more.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    maps = members.groupBy("set").agg(F.first("bits").alias("bits"))
+    labels = None
+    # One set of each list stands for the others, then another that most of them are linked to by now.
+    for turn in range(STAR_TURNS):
+        named = _named(lists, labels)
+        stars = _against_one(named, maps, turn, percent)
+        labels = _joined_labels(linked(docs, stars, width, percent), labels)
+    more = linked(docs, _apart(_named(lists, labels), maps, percent), width, percent)
+    labels = _joined_labels(more, labels)
 
     members = members.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.when(F.col("size") > 0, F.coalesce("component", "set")))
