@@ -35,33 +35,34 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = SEED,
     buckets = int(total // bucket_bytes) + 1
     # The text's length tells most rows apart that share an id or have none.
     key = F.xxhash64(F.lit(seed), "doc_id", F.length("text"))
-    keyed = docs.withColumn("key_", key).withColumn("bucket_", F.pmod("key_", F.lit(buckets)).cast("int"))
-    counts = keyed.groupBy("bucket_").agg(F.count("*").alias("rows_"))
+    keyed = (docs.select(F.struct("*").alias("doc"), key.alias("key"))
+             .withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int")))
+    counts = keyed.groupBy("bucket").agg(F.count("*").alias("rows"))
     # One short row for each bucket: 16 MB of text give 16 bytes.
-    before = Window.orderBy("bucket_").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("bucket_", F.coalesce(F.sum("rows_").over(before), F.lit(0)).alias("first_"),
-                            F.sum("rows_").over(Window.partitionBy()).alias("all_"))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"),
+                            F.sum("rows").over(Window.partitionBy()).alias("all"))
 
     def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def ordered() -> Iterator[pa.RecordBatch]:
             table = pa.Table.from_batches(held)
-            rng = np.random.default_rng([seed, table["bucket_"][0].as_py()])
+            rng = np.random.default_rng([seed, table["bucket"][0].as_py()])
             at = np.arange(len(table))
             for last in range(len(at) - 1, 0, -1):
                 other = int(rng.integers(last + 1))
                 at[last], at[other] = at[other], at[last]
             place = pa.array(np.arange(len(at)), pa.int64())
             for first in range(0, len(at), 1000):
-                part = table.take(pa.array(at[first:first + 1000])).drop_columns(["key_"])
-                yield from part.append_column("place_", place[first:first + 1000]).combine_chunks().to_batches()
+                part = table.take(pa.array(at[first:first + 1000])).drop_columns(["key"])
+                yield from part.append_column("place", place[first:first + 1000]).combine_chunks().to_batches()
 
         for batch in batches:
-            buckets_here = batch["bucket_"].to_numpy()
+            buckets_here = batch["bucket"].to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(buckets_here)) + 1), len(batch)]
             for first, last in zip(cuts, cuts[1:]):
-                if held and first < last and held[-1]["bucket_"][0].as_py() != buckets_here[first]:
+                if held and first < last and held[-1]["bucket"][0].as_py() != buckets_here[first]:
                     yield from ordered()
                     held = []
                 if first < last:
@@ -69,10 +70,10 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = SEED,
         if held:
             yield from ordered()
 
-    columns = [f for f in keyed.schema.fields if f.name != "key_"]
-    placed = (keyed.repartition(buckets, "bucket_").sortWithinPartitions("bucket_", "key_", "doc_id", "text")
-              .mapInArrow(shuffle, StructType([*columns, StructField("place_", LongType())])))
-    placed = placed.join(F.broadcast(offsets), "bucket_").withColumn("at_", F.col("first_") + F.col("place_"))
-    return (placed.withColumn("shard", F.expr(f"(at_ * {shards}) div all_").cast(IntegerType()))
-            .withColumn("slot", F.expr(f"at_ - (shard * all_ + {shards - 1}) div {shards}"))
-            .select(*docs.columns, "shard", "slot"))
+    columns = [f for f in keyed.schema.fields if f.name != "key"]
+    placed = (keyed.repartition(buckets, "bucket").sortWithinPartitions("bucket", "key", "doc.doc_id", "doc.text")
+              .mapInArrow(shuffle, StructType([*columns, StructField("place", LongType())])))
+    placed = placed.join(F.broadcast(offsets), "bucket").withColumn("at", F.col("first") + F.col("place"))
+    return (placed.withColumn("shard", F.expr(f"(at * {shards}) div all").cast(IntegerType()))
+            .withColumn("slot", F.expr(f"at - (shard * all + {shards - 1}) div {shards}"))
+            .select("doc.*", "shard", "slot"))
