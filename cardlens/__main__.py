@@ -10,7 +10,12 @@
     python -m cardlens approvals-stream --source DIR --out DIR --checkpoint DIR [--once]
 
 ``--tables`` is a folder holding ``card_txns.parquet``; ``--source`` a folder
-of message files. ``--once`` processes what is available and stops.
+of message files, or left out for Kafka:
+
+    python -m cardlens ingest --source-format kafka --option kafka.bootstrap.servers=HOST:9092 \
+                              --option subscribe=transactions --table DIR ...
+
+``--once`` processes what is available and stops.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql.functions import expr
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -35,7 +41,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--table")
     p.add_argument("--quarantine")
     p.add_argument("--checkpoint")
-    p.add_argument("--trigger", default="1 second")
+    p.add_argument("--trigger", help="default: 1 second for ingest, 1 minute for approvals-stream")
+    p.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
+                   help="option of the message source, such as subscribe=txns; may be repeated")
+    p.add_argument("--reject", help='SQL condition that rejects a transaction; default: "score < 5"')
     p.add_argument("--once", action="store_true")
     a = p.parse_args(argv)
 
@@ -63,11 +72,12 @@ def main(argv: list[str] | None = None) -> int:
         from cardlens.streaming.messages import read_messages
         from cardlens.streaming.queries import start_approval_stream, start_ingest
 
-        messages = read_messages(spark, a.source, a.source_format, glob=a.glob)
+        messages = read_messages(spark, a.source, a.source_format, dict(o.split("=", 1) for o in a.option), glob=a.glob)
+        reject = expr(a.reject) if a.reject else None
         if a.job == "ingest":
-            q = start_ingest(messages, a.table, a.quarantine, a.checkpoint, a.trigger, a.once)
+            q = start_ingest(messages, a.table, a.quarantine, a.checkpoint, a.trigger or "1 second", a.once, reject)
         else:
-            q = start_approval_stream(messages, a.out, a.checkpoint, a.trigger, a.once)
+            q = start_approval_stream(messages, a.out, a.checkpoint, a.trigger or "1 minute", a.once, reject)
         q.awaitTermination()
     return 0
 

@@ -12,10 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def cents(amount: str | Column = "amount") -> Column:
-    """The amount in whole cents as a long (null stays null)."""
+def finite(amount: str | Column = "amount") -> Column:
+    """The amount, or null where it is not a number or infinite."""
     col = F.col(amount) if isinstance(amount, str) else amount
-    return F.round(col * F.lit(100.0)).cast("long")
+    return F.when(F.abs(col) < F.lit(float("inf")), col)
+
+
+def cents(amount: str | Column = "amount") -> Column:
+    """The amount in whole cents as a long; null for a null or non-finite amount."""
+    return F.round(finite(amount) * F.lit(100.0)).cast("long")
 
 
 def exact_sum(amount: str | Column = "amount") -> Column:
@@ -35,16 +40,16 @@ def spending_measures(amount: str = "amount", with_avg: bool = True) -> list[Col
     """total, min, max, avg amount and the transaction count.
 
     ``total_count`` counts rows, null amounts included; the other measures
-    cover non-null amounts, and ``avg_amount`` is the exact total divided by
+    cover finite amounts, and ``avg_amount`` is the exact total divided by
     the number of non-null amounts.
     """
     total = exact_sum(amount)
     measures = [
         total.alias("total_amount"),
-        F.min(amount).alias("min_amount"),
-        F.max(amount).alias("max_amount"),
+        F.min(finite(amount)).alias("min_amount"),
+        F.max(finite(amount)).alias("max_amount"),
     ]
     if with_avg:
-        measures.append((total / F.count(amount)).alias("avg_amount"))
+        measures.append((total / F.count(finite(amount))).alias("avg_amount"))
     measures.append(F.count(F.lit(1)).alias("total_count"))
     return measures

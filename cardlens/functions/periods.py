@@ -74,6 +74,17 @@ def period_start(as_of: str | datetime, period: str) -> datetime:
     raise ValueError(f"period must be one of {PERIODS}, got {period!r}")
 
 
+def span_start(as_of: str | datetime, span: str) -> datetime:
+    """``as_of`` minus a span: a whole number and m (minutes), h (hours), d (24 hours) or y (calendar years)."""
+    found = re.fullmatch(r"([0-9]+)([mhdy])", span)
+    if not found:
+        raise ValueError(f"a span is a whole number followed by m, h, d or y, got {span!r}")
+    dt, count = parse_moment(as_of), int(found[1])
+    if found[2] == "y":
+        return add_months(dt, -12 * count)
+    return dt - count * {"m": timedelta(minutes=1), "h": timedelta(hours=1), "d": timedelta(days=1)}[found[2]]
+
+
 def in_last(period: str, as_of: str | datetime, time_col: str = "txn_time") -> Column:
     """``time_col >= as_of - period``; no upper bound, so later rows match."""
     return F.col(time_col) >= moment_lit(period_start(as_of, period))

@@ -18,14 +18,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _stripped(status: str | Column) -> Column:
+    """Without white space around it, tabs and line breaks included."""
+    return F.btrim(_col(status), F.lit(" \t\n\x0b\f\r"))
+
+
 def normalized_status(status: str | Column = "status") -> Column:
     """Status trimmed and upper-cased; null stays null."""
-    return F.upper(F.trim(_col(status)))
+    return F.upper(_stripped(status))
 
 
 def is_approved(status: str | Column = "status") -> Column:
     """True when the trimmed status equals 'approved' ignoring case; never null."""
-    return F.coalesce(F.lower(F.trim(_col(status))) == F.lit("approved"), F.lit(False))
+    return F.coalesce(F.lower(_stripped(status)) == F.lit("approved"), F.lit(False))
 
 
 def is_declined(status: str | Column = "status") -> Column:
@@ -35,7 +40,7 @@ def is_declined(status: str | Column = "status") -> Column:
 
 def status_equals(value: str, status: str | Column = "status") -> Column:
     """Trimmed status equals ``value`` ignoring case; null never matches."""
-    return F.lower(F.trim(_col(status))) == F.lit(value.strip().lower())
+    return F.lower(_stripped(status)) == F.lit(value.strip().lower())
 
 
 def score_status(score: str | Column = "score", threshold: int = 5) -> Column:

@@ -88,7 +88,9 @@ def fill_minutes(counts: DataFrame, grid: DataFrame) -> DataFrame:
 
 def approval_by_minute_filled(tx: DataFrame, start, end) -> DataFrame:
     """Per-minute counts for every minute start in [start, end), zero rows for idle ones."""
-    s, e = parse_moment(start), parse_moment(end)
+    # A minute belongs to the range if it starts in it, and then counts whole.
+    s, e = (m if (m := parse_moment(t)).replace(second=0, microsecond=0) == m
+            else m.replace(second=0, microsecond=0) + timedelta(minutes=1) for t in (start, end))
     narrowed = tx.where(time_bounds(tx, s, e, end_inclusive=False))
     counts = minute_counts(approved_flags(narrowed))
     grid = minute_grid(tx.sparkSession, s, e)
@@ -188,6 +190,20 @@ def confirmed_to_fraud_ratio(tx: DataFrame, period: str, as_of) -> DataFrame:
                              F.col("confirmed").cast("double") / F.col("fraudulent")).alias("ratio"))
 
 
+def merchant_chargeback_ratio(tx: DataFrame) -> DataFrame:
+    """Confirmed against fraudulent transactions per merchant, as stored, and month ``yyyyMM``.
+
+    Fraudulent ones count whatever their status; confirmed ones are approved and not tagged.
+    The ratio is null for a month without fraud. Null merchants are left out.
+    """
+    month = (F.year("txn_time") * 100 + F.month("txn_time")).alias("month")
+    rows = unique_transactions(tx.where(F.col("merchant").isNotNull()).select(
+        "txn_id", "merchant", month, is_approved().alias("approved"), has_tag(FRAUD_TAG).alias("fraud")))
+    counts = rows.groupBy("merchant", "month").agg(F.count_if(F.col("approved") & ~F.col("fraud")).alias("confirmed"),
+                                                   F.count_if("fraud").alias("fraudulent"))
+    return counts.withColumn("ratio", F.when(F.col("fraudulent") > 0, F.col("confirmed") / F.col("fraudulent")))
+
+
 def _per_minute_since(tx: DataFrame, as_of, measure: str) -> DataFrame:
     bound = period_start(as_of, "year")
     floor_bound = bound.replace(second=0, microsecond=0)

@@ -12,16 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.functions.status import APPROVED, REJECTED
 from cardlens.functions.status import score_status as status_from_score
 from cardlens.sources.schemas import PARSED_TXN_COLUMNS, QUARANTINE_COLUMNS
 
 FIELD_COUNT = 10
-CARD_RE = r"^[0-9]{16}$"
+CARD_RE = r"^[0-9]{16}\z"
 # yyyy-MM-dd HH:mm:ss with a 1-3 digit fraction, no zone.
-TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3}$"
+TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3}\z"
 # A plain finite decimal: optional sign, digits, optional fraction.
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_RE = r"^[+-]?[0-9]+$"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 # Reasons, in the order the checks run.
 REASON_NULL = "null value"
@@ -42,6 +43,11 @@ def _utc_time(text: Column) -> Column:
     return F.when(shaped, F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def _is_finite_decimal(text: Column) -> Column:
+    """A plain decimal number that a double can hold: 400 digits would be infinite."""
+    return text.rlike(DECIMAL_RE) & (F.abs(text.try_cast("double")) < F.lit(float("inf")))
+
+
 def _bind(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
@@ -66,7 +72,7 @@ def items_map(text: str | Column) -> Column:
         F.when(F.instr(p, "->") > 0, F.substring_index(p, "->", 1)).alias("name"),
         F.when(F.instr(p, "->") > 0, F.substring(p, F.instr(p, "->") + 2, 1 << 30)).alias("price_text"),
     ))
-    valid = F.filter(pairs, lambda e: e["name"].isNotNull() & e["price_text"].rlike(DECIMAL_RE))
+    valid = F.filter(pairs, lambda e: e["name"].isNotNull() & _is_finite_decimal(e["price_text"]))
     typed = F.transform(valid, lambda e: F.struct(e["name"].alias("key"),
                                                   e["price_text"].cast("double").alias("value")))
     last_wins = _bind(typed, lambda arr: F.filter(arr, lambda e, i: ~F.exists(
@@ -87,7 +93,7 @@ def _reason(value: Column, parts: Column, ts: Column) -> Column:
         .when(F.size(parts) != F.lit(FIELD_COUNT), F.lit(REASON_FIELDS))
         .when(~field["cc_no"].rlike(CARD_RE), F.lit(REASON_CARD))
         .when(ts.isNull(), F.lit(REASON_TIME))
-        .when(~field["amount"].rlike(DECIMAL_RE), F.lit(REASON_AMOUNT))
+        .when(~_is_finite_decimal(field["amount"]), F.lit(REASON_AMOUNT))
         .when(~field["score"].rlike(INTEGER_RE) | field["score"].try_cast("int").isNull(), F.lit(REASON_SCORE))
     )
 
@@ -115,13 +121,17 @@ def calendar_columns(time_col: str | Column = "txn_time") -> dict[str, Column]:
 
 
 def parse_transactions(messages: DataFrame, threshold: int = 5,
-                       keep: list[str] | None = None) -> DataFrame:
+                       keep: list[str] | None = None, reject: Column | None = None) -> DataFrame:
     """One row per message: ``rejected``, ``reject_reason`` and the parsed columns.
 
     Invalid messages keep their offset, get ``rejected = true`` and a reason,
     and have every parsed column null. Works on batch and streaming frames.
     ``keep`` names input columns to carry along (by default the partition
-    and arrival time when present).
+    and arrival time when present). ``reject`` is the caller's own rule in
+    place of the score threshold: a condition over the parsed columns under
+    which a valid transaction gets the status REJECTED, such as
+    ``(F.col("score") < 5) | (F.col("amount") > 1000)``. Where it is null
+    the transaction is approved.
     """
     # Split and parse the time once; the checks and every output column read them.
     split = messages.select("*", F.split(F.col("value"), ";").alias("_parts"))
@@ -149,7 +159,10 @@ def parse_transactions(messages: DataFrame, threshold: int = 5,
         out.append(F.when(ok, cols[name]).alias(name))
     if keep is None:
         keep = [c for c in ("topic_partition", "arrival_time") if c in messages.columns]
-    return flagged.select(*out, *keep)
+    parsed = flagged.select(*out, *keep)
+    if reject is None:
+        return parsed
+    return parsed.withColumn("status", F.when(~F.col("rejected"), F.when(reject, F.lit(REJECTED)).otherwise(F.lit(APPROVED))))
 
 
 def valid_transactions(messages: DataFrame, threshold: int = 5) -> DataFrame:

@@ -150,8 +150,9 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
 
 
 def merchant_day_totals_of(tx: DataFrame) -> DataFrame:
-    """Merchant-day totals straight from stored transactions."""
-    return merchant_day_totals(merchant_day_detail(tx))
+    """Merchant-day totals straight from stored transactions, of which only four columns are read."""
+    unique = unique_transactions(tx.where(F.col("merchant").isNotNull()).select("txn_id", "merchant", "txn_time", "amount"))
+    return merchant_day_totals(unique.select("merchant", period_key("day").alias("day"), "amount"))
 
 
 def checked_broadcast(small: DataFrame, max_bytes: int) -> tuple[DataFrame, bool]:
@@ -180,7 +181,7 @@ def merchant_day_report(tx: DataFrame, one_per_card: bool = False,
     merchant-day is kept, as a store keyed by merchant, day and card would.
     """
     detail = merchant_day_detail(tx, one_per_card)
-    totals = merchant_day_totals(detail)
+    totals = merchant_day_totals(detail) if one_per_card else merchant_day_totals_of(tx)
     if broadcast_bytes > 0:
         totals, _ = checked_broadcast(totals, broadcast_bytes)
     return detail.join(totals, ["merchant", "day"], "inner").select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.patterns import card_matches
-from cardlens.functions.periods import parse_moment, period_start, time_bounds
+from cardlens.functions.periods import parse_moment, period_start, span_start, time_bounds
 from cardlens.functions.status import is_declined, status_equals
 from cardlens.functions.text import SEARCHABLE_FIELDS, holds_words
 from cardlens.operators.dedup import newest_unique, unique_transactions
@@ -98,6 +98,11 @@ def transactions_between(tx: DataFrame, start, end) -> DataFrame:
     return search(tx, time_bounds(tx, start, end))
 
 
+def transactions_in_span(tx: DataFrame, span: str, as_of) -> DataFrame:
+    """Transactions from a span such as ``15m``, ``7d`` or ``1y`` before ``as_of`` up to it, both ends included."""
+    return transactions_between(tx, span_start(as_of, span), as_of)
+
+
 def declined_transactions(tx: DataFrame) -> DataFrame:
     """Everything not approved, missing status included."""
     return search(tx, is_declined())

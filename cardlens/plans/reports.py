@@ -15,10 +15,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from cardlens.functions.periods import parse_moment, time_bounds
 
-from cardlens.operators import approvals, dashboard, facets, ingest, rollups, search, sketches
+from cardlens.operators import approvals, dashboard, facets, ingest, rollups, search, service, sketches, velocity
 from cardlens.operators.dedup import latest_per_key as keep_latest
 from cardlens.operators.dedup import unique_transactions
 from cardlens.sources import maintenance, tables
@@ -102,7 +103,7 @@ def compact_closed_days(spark: SparkSession, folder: str, cutoff: str = "2025-02
     """Rewrite days before ``cutoff`` into a day-partitioned table; read it back."""
     out = out or work_path(spark, "compacted")
     maintenance.compact_closed_days(_tx(spark, folder), cutoff, out)
-    return spark.read.parquet(out).select(*CARD_TXN_COLUMNS, "txn_date")
+    return spark.read.schema(StructType([*CARD_TXNS.fields, StructField("txn_date", DateType())])).parquet(out)
 
 
 def export_json(spark: SparkSession, folder: str, day: str = "2025-02-14", out: str | None = None) -> DataFrame:
@@ -250,7 +251,7 @@ def merchant_day_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merchant_day_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.merchant_day_totals(rollups.merchant_day_detail(_tx(spark, folder)))
+    return rollups.merchant_day_totals_of(_tx(spark, folder))
 
 
 def merchant_day_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,3 +431,31 @@ def fraud_tag_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
     scored, _ = train_and_score(_tx(spark, folder))
     return scored
+
+
+# Monitoring -----------------------------------------------------------------
+
+def transactions_in_span(spark: SparkSession, folder: str, span: str = "7d",
+                         as_of: str = "2025-02-20 00:00:00") -> DataFrame:
+    """Transactions of the dashboard's relative time picker."""
+    return search.transactions_in_span(_tx(spark, folder), span, as_of)
+
+
+def merchant_chargeback_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed against fraudulent transactions per merchant and month."""
+    return approvals.merchant_chargeback_ratio(_tx(spark, folder))
+
+
+def card_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards whose trailing hour exceeds fixed limits or their usual level."""
+    return velocity.card_velocity_alerts(_tx(spark, folder))
+
+
+def card_country_jumps(spark: SparkSession, folder: str, gap_minutes: int = 60) -> DataFrame:
+    """Cards used in two countries within a time too short for travel."""
+    return velocity.card_country_jumps(_tx(spark, folder), gap_minutes)
+
+
+def stream_service_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly rate and delivery delay of the message stream."""
+    return service.stream_service_report(_messages(spark, folder))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, DateType, DoubleType, IntegerType, LongType, MapType,
+    ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType, MapType,
     StringType, StructField, StructType, TimestampType,
 )
 
@@ -72,8 +72,30 @@ PARSED_TXN = StructType([
 
 PARSED_TXN_COLUMNS = [f.name for f in PARSED_TXN.fields]
 
+# Which streaming query stored a row, and in which of its batches.
+WRITTEN_BY = [StructField("writer", StringType()), StructField("batch_id", LongType())]
+
+# The stream's transaction table, partitioned by txn_date, writer and batch_id.
+INGESTED = StructType([StructField("msg_offset", LongType()), *PARSED_TXN.fields, *WRITTEN_BY])
+
+QUARANTINE = StructType([*TXN_MESSAGES.fields, StructField("reject_reason", StringType()), *WRITTEN_BY])
 QUARANTINE_COLUMNS = ["msg_offset", "topic_partition", "arrival_time", "value", "reject_reason"]
 
+# What the minute counts are made from: one short row per delivered transaction.
+APPROVAL_FLAGS = StructType([
+    StructField("txn_id", StringType()),
+    StructField("time", TimestampType()),
+    StructField("approved", BooleanType()),
+    StructField("txn_date", DateType()),
+    *WRITTEN_BY,
+])
+MINUTE_COUNTS = StructType([
+    StructField("time", TimestampType()),
+    StructField("ttl_txn_min", LongType()),
+    StructField("approved_txn_min", LongType()),
+    *WRITTEN_BY,
+])
+
 TABLE_SCHEMAS = {
     "card_txns": CARD_TXNS,
     "txn_messages": TXN_MESSAGES,
@@ -82,5 +104,5 @@ TABLE_SCHEMAS = {
 
 __all__ = [
     "CARD_TXNS", "CARD_TXN_COLUMNS", "TXN_MESSAGES", "SENSOR_READINGS", "PARSED_TXN",
-    "PARSED_TXN_COLUMNS", "QUARANTINE_COLUMNS", "TABLE_SCHEMAS", "ITEMS", "TAGS",
+    "PARSED_TXN_COLUMNS", "INGESTED", "QUARANTINE", "QUARANTINE_COLUMNS", "APPROVAL_FLAGS", "MINUTE_COUNTS", "TABLE_SCHEMAS", "ITEMS", "TAGS",
 ]

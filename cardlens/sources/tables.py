@@ -11,6 +11,7 @@ import math
 import posixpath
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -69,6 +70,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df if have >= want else df.repartition(want)
 
 
+def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> None:
+    """Create an empty table unless there is one, so readers find it before its first row."""
+    try:
+        spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        spark.createDataFrame([], schema).write.partitionBy(*partition_by).parquet(path)
+
+
 def _location(path: str) -> tuple[str, str, str]:
     """(scheme, authority, normalised path); local paths and file: URIs compare equal."""
     u = urlparse(path)

@@ -1,119 +1,147 @@
 """Streaming ingest and approval metrics.
 
-Ingest parses and scores every message in generated JVM code, drops
-redeliveries with state bounded by a watermark on arrival time, and in
-``foreachBatch`` writes valid rows to a table partitioned by
-``txn_date``/``batch_id`` and bad messages to a quarantine table
-partitioned by ``batch_id``. Both writes overwrite only the batch's own
-partitions, so a batch replayed after a failure replaces its earlier
-output. Readers also keep each ``txn_id`` once, which covers redeliveries
-later than the watermark.
-
-The approval query counts each transaction once per one-minute event-time
-window in update mode. No watermark limits the windows, so a message that
-arrives days late still revises its minute; the window state is one row per
-minute, which stays small. Each batch writes the absolute counts of the
-minutes it changed under its ``batch_id``; the newest row per minute is the
-current one, and hour-to-date totals are computed on read, so restarts and
-replays never add to a stored total.
+Nothing is dropped for being late. Ingest parses and scores every message in
+generated JVM code. In ``foreachBatch`` it writes valid rows to a table
+partitioned by ``txn_date``, ``writer`` and ``batch_id``, and bad messages to a
+quarantine table. The writer is the streaming query, whose id its checkpoint
+keeps. A batch replayed after a failure replaces its own earlier output,
+while a query with a new checkpoint adds to what others have stored. A
+redelivered transaction is collapsed inside its batch and again on read.
+
+The approval query keeps one short row per transaction in the same way. Each
+batch then recounts the minutes it touched from these rows, reading only
+their days, and writes absolute counts. A minute's transactions only grow in number,
+so its row with the highest total is the current one. Hour-to-date totals
+are computed on read. Restarts, replays and redeliveries never count twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.periods import clock_bucket
+from cardlens.functions.status import APPROVED
 from cardlens.operators.approvals import MINUTE_COLUMNS, hour_to_date, rate
-from cardlens.operators.dedup import latest_per_key, unique_transactions
+from cardlens.operators.dedup import latest_per_key
 from cardlens.operators.ingest import parse_transactions
-from cardlens.sources.schemas import PARSED_TXN_COLUMNS, QUARANTINE_COLUMNS
-from cardlens.sources.tables import append_table, write_partitions
+from cardlens.sources.schemas import (
+    APPROVAL_FLAGS, INGESTED, MINUTE_COUNTS, PARSED_TXN_COLUMNS, QUARANTINE, QUARANTINE_COLUMNS,
+)
+from cardlens.sources.tables import ensure_table, write_partitions
 
-REDELIVERY_WINDOW = "1 day"
+BY_DAY = ["txn_date", "writer", "batch_id"]
+BY_BATCH = ["writer", "batch_id"]
 
 
 def _trigger(writer, trigger: str, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=trigger)
 
 
-def _dedup_key() -> F.Column:
-    return F.coalesce(F.col("txn_id"), F.concat(F.lit("offset:"), F.col("msg_offset").cast("string")))
+def _writer(batch: DataFrame) -> str:
+    """The id of the streaming query that the batch belongs to; a restart on its checkpoint keeps it."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def parsed_stream(messages: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Parsed messages with redeliveries (same txn_id) dropped within the window."""
-    parsed = parse_transactions(messages, keep=["topic_partition", "arrival_time", "value"])
-    parsed = parsed.withColumn("_key", _dedup_key())
-    return (parsed.withWatermark("arrival_time", redelivery_window)
-            .dropDuplicatesWithinWatermark(["_key"]).drop("_key"))
+def _signed(df: DataFrame, writer: str, batch_id: int) -> DataFrame:
+    return df.withColumns({"writer": F.lit(writer), "batch_id": F.lit(batch_id).cast("long")})
 
 
-def write_ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
+def first_deliveries(tx: DataFrame) -> DataFrame:
+    """Each ``txn_id`` once, as the message with the smallest offset has it."""
+    row = F.struct(*tx.columns)
+    return tx.groupBy("txn_id").agg(F.min_by(row, "msg_offset").alias("_row")).select("_row.*")
+
+
+def write_ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str, writer: str) -> None:
     """Store one micro-batch: valid rows by date and batch, bad messages by batch."""
     batch = batch.persist()
     try:
-        valid = batch.where(~F.col("rejected")).select("msg_offset", *PARSED_TXN_COLUMNS)
-        append_table(valid, table, batch_id)
+        valid = first_deliveries(batch.where(~F.col("rejected")).select("msg_offset", *PARSED_TXN_COLUMNS))
+        write_partitions(_signed(valid, writer, batch_id), table, BY_DAY)
         bad = batch.where(F.col("rejected")).select(*QUARANTINE_COLUMNS)
-        write_partitions(bad.withColumn("batch_id", F.lit(batch_id).cast("long")), quarantine, ["batch_id"])
+        write_partitions(_signed(bad, writer, batch_id), quarantine, BY_BATCH)
     finally:
         batch.unpersist()
 
 
 def start_ingest(messages: DataFrame, table: str, quarantine: str, checkpoint: str,
-                 trigger: str = "1 second", once: bool = False):
-    """Start the ingest query; returns the ``StreamingQuery``."""
-    parsed = parsed_stream(messages)
+                 trigger: str = "1 second", once: bool = False, reject: Column | None = None):
+    """Start the ingest query; returns the ``StreamingQuery``.
+
+    ``reject`` is the caller's own scoring rule, see ``parse_transactions``.
+    """
+    ensure_table(messages.sparkSession, table, INGESTED, BY_DAY)
+    ensure_table(messages.sparkSession, quarantine, QUARANTINE, BY_BATCH)
+    parsed = parse_transactions(messages, keep=["topic_partition", "arrival_time", "value"], reject=reject)
     writer = (parsed.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: write_ingest_batch(df, bid, table, quarantine)))
+              .foreachBatch(lambda df, bid: write_ingest_batch(df, bid, table, quarantine, _writer(df))))
     return _trigger(writer, trigger, once).start()
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """Stored transactions, each ``txn_id`` once.
-
-    A redelivered message carries the same text, so it parses to the same
-    row; any redelivery stored after the watermark collapses here.
-    """
-    return unique_transactions(spark.read.parquet(table).select(*PARSED_TXN_COLUMNS))
+    """Stored transactions, each ``txn_id`` once."""
+    stored = spark.read.schema(INGESTED).parquet(table).select("msg_offset", *PARSED_TXN_COLUMNS)
+    return first_deliveries(stored).select(*PARSED_TXN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(QUARANTINE).parquet(quarantine).select(*QUARANTINE_COLUMNS)
 
 
-def minute_stream(messages: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Per-minute total and approved counts of valid messages, each txn_id once."""
-    valid = parsed_stream(messages).where(~F.col("rejected"))
-    return (valid.groupBy(clock_bucket("1 minute").alias("time"))
-            .agg(F.count(F.lit(1)).alias("ttl_txn_min"),
-                 F.count_if(F.col("status") == F.lit("APPROVED")).alias("approved_txn_min")))
+def _flags(out: str) -> str:
+    return f"{out.rstrip('/')}/transactions"
 
 
-def write_minute_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Store the minutes this batch changed, with their absolute counts."""
-    batch = batch.persist()
+def _minutes(out: str) -> str:
+    return f"{out.rstrip('/')}/minutes"
+
+
+def write_minute_batch(batch: DataFrame, batch_id: int, out: str, writer: str) -> None:
+    """Store the transactions of one micro-batch and recount the minutes they fall into."""
+    spark = batch.sparkSession
+    batch = batch.distinct().persist()
     try:
-        write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), out, ["batch_id"])
+        write_partitions(_signed(batch, writer, batch_id), _flags(out), BY_DAY)
+        # One row per calendar day.
+        days = batch.groupBy("txn_date").agg(F.min("time").alias("first"), F.max("time").alias("last")).collect()
+        if not days:
+            return
+        stored = spark.read.schema(APPROVAL_FLAGS).parquet(_flags(out)).where(
+            F.col("txn_date").isin([d["txn_date"] for d in days])
+            & F.col("time").between(min(d["first"] for d in days), max(d["last"] for d in days)))
+        counts = (stored.join(batch.select("time").distinct(), "time", "left_semi")
+                  .select("txn_id", "time", "approved").distinct()
+                  .groupBy("time").agg(F.count(F.lit(1)).alias("ttl_txn_min"),
+                                       F.count_if("approved").alias("approved_txn_min"))).persist()
+        try:
+            write_partitions(_signed(counts, writer, batch_id), _minutes(out), BY_BATCH)
+        finally:
+            counts.unpersist()
     finally:
         batch.unpersist()
 
 
 def start_approval_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str = "1 minute",
-                          once: bool = False):
-    """Start the minute-approval query in update mode; returns the ``StreamingQuery``."""
-    writer = (minute_stream(messages).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: write_minute_batch(df, bid, out)))
+                          once: bool = False, reject: Column | None = None):
+    """Start the minute-approval query; returns the ``StreamingQuery``.
+
+    ``out`` gets two tables: ``transactions`` and ``minutes``. One query at a time may write to it.
+    ``reject`` is the caller's own scoring rule, see ``parse_transactions``.
+    """
+    ensure_table(messages.sparkSession, _flags(out), APPROVAL_FLAGS, BY_DAY)
+    ensure_table(messages.sparkSession, _minutes(out), MINUTE_COUNTS, BY_BATCH)
+    flags = parse_transactions(messages, reject=reject).where(~F.col("rejected")).select(
+        "txn_id", clock_bucket("1 minute").alias("time"), (F.col("status") == APPROVED).alias("approved"), "txn_date")
+    writer = (flags.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: write_minute_batch(df, bid, out, _writer(df))))
     return _trigger(writer, trigger, once).start()
 
 
 def read_minutes(spark: SparkSession, out: str) -> DataFrame:
-    """Current per-minute counts: the newest written row of each minute."""
-    rows = latest_per_key(spark.read.parquet(out), ["time"], ["batch_id"])
-    return rows.select("time", F.col("ttl_txn_min").cast("long").alias("ttl_txn_min"),
-                       F.col("approved_txn_min").cast("long").alias("approved_txn_min"),
+    """Current per-minute counts: the row with the highest total of each minute."""
+    rows = latest_per_key(spark.read.schema(MINUTE_COUNTS).parquet(_minutes(out)), ["time"], ["ttl_txn_min"])
+    return rows.select("time", "ttl_txn_min", "approved_txn_min",
                        rate("approved_txn_min", "ttl_txn_min").alias("approved_rate_min")).select(*MINUTE_COLUMNS)
 
 

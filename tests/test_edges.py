@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlens.functions.periods import period_start, range_bucket_count
 from cardlens.operators import approvals, dashboard, facets, ingest, rollups, search
@@ -209,3 +210,66 @@ def test_decline_spike_against_trailing_week(spark):
     spike = out["05 12"]
     assert (spike.txns, spike.declines, spike.baseline_rate, spike.spike) == (6, 5, 0.0, True)
     assert not out["05 13"].spike and not out["01 00"].spike
+
+
+def test_infinite_numbers_and_line_breaks_make_messages_bad(spark):
+    from cardlens.operators.ingest import parse_items, parse_transactions
+
+    good = ["4000000000000001", "4000", "2025-01-01 10:00:00.5", "a", "Shop", "CA", "US", "pen->1.5", "1.50", "50"]
+    changed = {0: good[0] + "\n", 2: good[2] + "\n", 8: "9" * 400, 9: "50\n"}
+    rows = [(0, ";".join(good))] + [(i, ";".join([*good[:i], v, *good[i + 1:]])) for i, v in changed.items() if i] + [
+        (1, ";".join([changed[0], *good[1:]])), (7, ";".join([*good[:7], "pen->" + "9" * 400 + ",ink->2", *good[8:]]))]
+    df = spark.createDataFrame(rows, "msg_offset long, value string")
+    assert {r.msg_offset for r in parse_transactions(df).where("NOT rejected").collect()} == {0, 7}
+    assert {r.msg_offset: r["items"] for r in parse_items(df).collect()}[7] == {"ink": 2.0}
+
+
+def test_own_scoring_rule(spark):
+    from cardlens.operators.ingest import parse_transactions
+
+    value = "4000000000000001;4000;2025-01-01 10:00:00.5;a;Shop;CA;US;pen->1.5;{};{}"
+    df = spark.createDataFrame([(i, value.format(*x)) for i, x in enumerate([(10, 50), (2000, 50), (10, 3), ("x", 3)])],
+                               "msg_offset long, value string")
+    rule = (F.col("score") < 5) | (F.col("amount") > 1000)
+    got = {r.msg_offset: r.status for r in parse_transactions(df, reject=rule).collect()}
+    assert got == {0: "APPROVED", 1: "REJECTED", 2: "REJECTED", 3: None}
+
+
+def test_status_with_tabs_and_amounts_that_are_no_numbers(spark):
+    from cardlens.functions.money import spending_measures
+    from cardlens.functions.status import status_equals
+
+    df = spark.createDataFrame([("rejected\t", float("nan")), ("\nRejected ", 2.5), ("other", float("inf"))],
+                               "status string, amount double")
+    assert df.where(status_equals("rejected")).count() == 2
+    assert tuple(df.agg(*spending_measures()).first()) == (2.5, 2.5, 2.5, 2.5, 3)
+
+
+def test_spans(spark):
+    from cardlens.functions.periods import span_start
+
+    assert span_start("2025-02-20 00:00:00", "24h") == span_start("2025-02-20 00:00:00", "1d")
+    assert str(span_start("2024-02-29 10:00:00", "1y")) == "2023-02-28 10:00:00"
+    with pytest.raises(ValueError):
+        span_start("2025-02-20 00:00:00", "7 days")
+
+
+def test_nothing_to_compact_and_a_range_within_minutes(spark, sf0001):
+    from cardlens.operators.approvals import approval_by_minute_filled
+    from cardlens.plans import reports
+    from cardlens.sources.tables import card_txns
+
+    assert reports.compact_closed_days(spark, sf0001, "2000-01-01").count() == 0
+    rows = approval_by_minute_filled(card_txns(spark, sf0001), "2025-02-01 10:00:30", "2025-02-01 10:02:30").collect()
+    assert [r.time.minute for r in rows] == [1, 2]
+
+
+def test_service_report_counts_all_arrivals_and_first_delays(spark):
+    from cardlens.operators.service import stream_service_report
+
+    value = "4000000000000001;4000;2025-01-01 10:00:00.5;{};Shop;CA;US;pen->1.5;1.50;50"
+    rows = [(0, "10:00:01.5", "a"), (1, "10:00:01.9", "b"), (2, "10:30:00.5", "c"), (3, "11:00:00.5", "a"), (4, "12:00:00.5", None)]
+    df = spark.createDataFrame([(i, f"2025-01-01 {t}", value.format(x) if x else None) for i, t, x in rows],
+                               "msg_offset long, arrival_time string, value string")
+    got = stream_service_report(df.withColumn("arrival_time", F.col("arrival_time").cast("timestamp"))).orderBy("hour").collect()
+    assert [tuple(r)[1:] for r in got] == [(3, 2, 1.4, 1800.0, 1800.0), (1, 1, None, None, None), (1, 1, None, None, None)]

@@ -67,3 +67,8 @@ def test_time_filters_prune_date_partitions(spark, sf001):
     n_days = facets.count_transactions(days, "2025-02-01 00:00:00", "2025-02-07 23:59:59.999").first().n
     n_raw = facets.count_transactions(raw, "2025-02-01 00:00:00", "2025-02-07 23:59:59.999").first().n
     assert n_days == n_raw
+
+
+def test_merchant_day_totals_read_four_columns(spark, sf001):
+    (scan,) = scan_lines(reports.merchant_day_totals(spark, sf001))
+    assert "ReadSchema: struct<txn_time:timestamp,amount:double,merchant:string,txn_id:string>" in scan

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from cardlens.sources.schemas import INGESTED
 from cardlens.streaming import queries, runs
 
 
@@ -51,20 +52,19 @@ def test_ingest_restart_replay_and_redelivery(spark):
         (5, "2025-01-01 10:05:02", None),
     ])
     paths = runs.run_ingest(spark, src, glob="part-*.parquet", base=base)
-    stored = spark.read.parquet(paths["table"])
-    assert stored.count() == 3
+    assert spark.read.parquet(paths["table"]).count() == 4
     assert sorted(r.txn_id for r in queries.read_ingested(spark, paths["table"]).collect()) == ["a", "b", "c"]
     bad = queries.read_quarantine(spark, paths["quarantine"]).collect()
     assert sorted(r.msg_offset for r in bad) == [2, 5]
 
     # Writing the same batch again replaces its earlier rows.
-    batch = spark.read.parquet(paths["table"]).where(F.col("batch_id") == 0).drop("batch_id", "txn_date")
-    again = batch.select(*[F.col(c) for c in batch.columns]).withColumn("txn_date", F.to_date("txn_time"))
-    replay = again.withColumn("rejected", F.lit(False)).withColumn("reject_reason", F.lit(None).cast("string")) \
-        .withColumn("topic_partition", F.lit(0)).withColumn("arrival_time", F.col("txn_time")) \
-        .withColumn("value", F.lit(None).cast("string"))
-    queries.write_ingest_batch(replay, 0, paths["table"], paths["quarantine"] + "-replay")
-    assert spark.read.parquet(paths["table"]).count() == 3
+    first = spark.read.schema(INGESTED).parquet(paths["table"]).where("batch_id = 0")
+    writer = first.first()["writer"]
+    replay = first.drop("writer", "batch_id").withColumns({
+        "rejected": F.lit(False), "reject_reason": F.lit(None).cast("string"), "topic_partition": F.lit(0),
+        "arrival_time": F.col("txn_time"), "value": F.lit(None).cast("string")})
+    queries.write_ingest_batch(replay, 0, paths["table"], paths["quarantine"], writer)
+    assert spark.read.parquet(paths["table"]).count() == 4
 
 
 def test_minute_rows_are_revised_by_late_messages(spark):
@@ -106,3 +106,50 @@ def test_message_copy_resumes_after_last_batch(spark):
     again = runs.read_messages_stream(spark, src, glob="part-*.parquet", base=base)
     rows = sorted((r.msg_offset, r.value) for r in again.collect())
     assert rows == [(0, "a;b"), (1, None), (2, "")]
+
+
+CARD = "4000000000000003"
+LATE = [
+    [(0, "2025-01-10 10:00:01", msg(CARD, "2025-01-10 10:00:00.5", "a", 50))],
+    # A log partition three days behind, with a bad message.
+    [(1, "2025-01-07 09:00:00", msg(CARD, "2025-01-07 08:59:59.5", "b", 50)), (2, "2025-01-07 09:00:01", "bad")],
+    [(3, "2025-01-13 10:00:00", msg(CARD, "2025-01-13 09:59:59.5", "c", 2))],
+    # Redelivered days after later batches have moved on.
+    [(4, "2025-01-14 10:00:00", msg(CARD, "2025-01-10 10:00:00.5", "a", 50)),
+     (5, "2025-01-08 10:00:00", msg(CARD, "2025-01-10 10:00:30.5", "d", 3))],
+]
+
+
+def test_lagging_partitions_and_late_redeliveries_count_once(spark):
+    src, base, out = (tempfile.mkdtemp(prefix=p) for p in ("msgs-", "ingest-", "minutes-"))
+    for i, rows in enumerate(LATE):
+        write_messages(src, f"part-{i}.parquet", rows)
+        paths = runs.run_ingest(spark, src, glob="part-*.parquet", base=base)
+        minutes = runs.run_approvals(spark, src, glob="part-*.parquet", base=out)["minutes"]
+    assert sorted(r.txn_id for r in queries.read_ingested(spark, paths["table"]).collect()) == ["a", "b", "c", "d"]
+    assert [r.msg_offset for r in queries.read_quarantine(spark, paths["quarantine"]).collect()] == [2]
+    counts = {r.time.strftime("%d"): (r.ttl_txn_min, r.approved_txn_min) for r in queries.read_minutes(spark, minutes).collect()}
+    assert counts == {"07": (1, 1), "10": (2, 1), "13": (1, 0)}
+
+
+def test_a_new_checkpoint_keeps_what_is_stored(spark):
+    base = tempfile.mkdtemp(prefix="ingest-")
+    for i in (0, 2):
+        src = tempfile.mkdtemp(prefix="msgs-")
+        write_messages(src, "part-0.parquet", LATE[i])
+        source = runs.read_messages(spark, src, glob="part-*.parquet")
+        queries.start_ingest(source, f"{base}/t", f"{base}/q", f"{base}/c{i}", once=True).awaitTermination()
+        source = runs.read_messages(spark, src, glob="part-*.parquet")
+        queries.start_approval_stream(source, f"{base}/m", f"{base}/d{i}", once=True).awaitTermination()
+    assert sorted(r.txn_id for r in queries.read_ingested(spark, f"{base}/t").collect()) == ["a", "c"]
+    assert queries.read_minutes(spark, f"{base}/m").count() == 2
+
+
+def test_only_bad_messages_or_none_leave_empty_tables(spark):
+    for rows, bad in (([(0, "2025-01-01 10:00:01", "bad")], 1), ([], 0)):
+        src = tempfile.mkdtemp(prefix="msgs-")
+        write_messages(src, "part-0.parquet", rows)
+        paths = runs.run_ingest(spark, src, glob="part-*.parquet")
+        assert queries.read_ingested(spark, paths["table"]).count() == 0
+        assert queries.read_quarantine(spark, paths["quarantine"]).count() == bad
+        assert queries.read_minutes(spark, runs.run_approvals(spark, src, glob="part-*.parquet")["minutes"]).count() == 0
