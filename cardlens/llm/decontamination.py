@@ -47,9 +47,9 @@ def rarest_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     distinct = wanted.select("words").distinct().withColumn("window", F.xxhash64("words"))
     vocabulary = distinct.select(F.explode("words").alias("word")).distinct()
-    # Counted before the join, so that a word in every text is shuffled once per task.
+    # Counted before the join, so that a word in every text is shuffled once per task. A semi join would move below the count.
     uses = (docs.select(F.explode(words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-            .join(vocabulary, "word", "left_semi"))
+            .join(vocabulary, "word"))
     ranked = (distinct.select("window", "words", F.posexplode("words").alias("at", "word"))
               .join(uses, "word", "left"))
     first = F.min(F.struct(F.coalesce("uses", F.lit(0)), "word", "at")).alias("first")
