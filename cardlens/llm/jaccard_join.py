@@ -21,7 +21,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.bucket_table import BUCKETS, added, bucket, table_parts, value_counts
@@ -38,6 +38,11 @@ SMALL = 40
 STAR_TURNS = 2
 #: Buckets in which shingles are counted. More of them tell rare shingles apart in larger corpora.
 COUNTED = 1 << 21
+#: Lists that an entry remembers, so that a pair is not found again in each list that its sets share.
+EARLIER = 8
+#: Shingles in a block of sets that are compared with another block, on average: 16 MB. There are at least LEAST_BLOCKS.
+BLOCK = 1 << 21
+LEAST_BLOCKS = 8
 #: 64-bit words of a set's bit map.
 MAP = 16
 _LISTS = "key long, set long, size int, room int"
@@ -202,10 +207,17 @@ def _possible(one: str, two: str, percent: int) -> Column:
             & (F.least(size - alone, other - other_alone) * (100 + percent) >= least))
 
 
-def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set numbers whose sets are similar, compared in full."""
+def linked(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set numbers whose sets are similar, compared in full.
+
+    Sets are dealt into blocks, and a task compares the pairs between two of them. A set is therefore sent to as
+    many tasks as there are blocks at most, however many pairs it is in, and no task holds more than two blocks.
+    """
     pairs = cut_lineage(pairs.distinct())
-    wanted = value_counts(pairs.select(F.explode(F.array("a", "b")).alias("set"))) > 0
+    named = pairs.select(F.col("a").alias("set")).distinct().unionByName(pairs.select(F.col("b").alias("set")).distinct())
+    wanted = value_counts(named) > 0
+    total = named.join(sizes, "set").agg(F.sum("size")).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, -(-total // BLOCK))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -216,25 +228,35 @@ def linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
                     seen.add(number)
                     yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([found.view(np.int64)])], ["set", "shingles"])
 
-    sets = (docs.select("text").mapInArrow(gather, "set long, shingles array<long>")
-            .join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
-            .dropDuplicates(["set"]))
-    one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("one"))
-    two = sets.select(F.col("set").alias("b"), F.col("shingles").alias("two"))
-    common = F.size(F.array_intersect("one", "two"))
-    return cut_lineage(pairs.join(one, "a").join(two, "b")
-                       .where(common * 100 >= (F.size("one") + F.size("two") - common) * percent).select("a", "b"))
+    def compare(cell: pa.Table, held: pa.Table) -> pa.Table:
+        sets = {number: row.values.to_numpy().view(np.uint64) for number, row in zip(held["set"].to_pylist(), held["shingles"])}
+        similar = []
+        for a, b in zip(cell["a"].to_pylist(), cell["b"].to_pylist()):
+            one, two = sorted((sets[a], sets[b]), key=len)
+            at = np.minimum(np.searchsorted(two, one), len(two) - 1)
+            common = int((two[at] == one).sum())
+            similar.append(common * 100 >= (len(one) + len(two) - common) * percent)
+        return cell.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    def block(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(blocks))
+
+    cells = pairs.withColumn("cell", block("a") * blocks + block("b"))
+    places = cells.select(F.col("a").alias("set"), F.col("cell").alias("place")).distinct().unionByName(
+        cells.select(F.col("b").alias("set"), F.col("cell").alias("place")).distinct()).distinct()
+    sets = docs.select("text").mapInArrow(gather, "set long, shingles array<long>").dropDuplicates(["set"]).join(places, "set")
+    return cut_lineage(cells.groupBy("cell").cogroup(sets.groupBy("place")).applyInArrow(compare, "a long, b long"))
 
 
 def _named(lists: DataFrame, labels: DataFrame | None) -> DataFrame:
     """The lists whose sets are not all linked yet, with each set's component and the list's main one."""
     if labels is None:
         return lists.withColumn("component", F.col("set")).withColumn("main", F.lit(None).cast("long"))
-    named = cut_lineage(lists.join(labels.withColumnRenamed("node", "set"), "set", "left")
-                        .withColumn("component", F.coalesce("component", "set")))
+    named = (lists.join(labels.withColumnRenamed("node", "set"), "set", "left")
+             .withColumn("component", F.coalesce("component", "set")))
     # The smallest number is likely that of the largest component.
     torn = named.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("most"))
-    return named.join(torn.where("main != most").drop("most"), "key")
+    return cut_lineage(named.join(torn.where("main != most").drop("most"), "key"))
 
 
 def _against_one(named: DataFrame, maps: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -251,10 +273,17 @@ def _against_one(named: DataFrame, maps: DataFrame, turn: int, percent: int) ->
 
 
 def _apart(named: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a list's sets that are in different components and can be similar."""
-    named = named.join(maps, "set")
+    """All pairs of a list's sets that are in different components and can be similar.
+
+    Two sets that share many lists would be paired in each. Every entry therefore knows the lists that its set entered just
+    before, and a pair that also met in one of those is left to it.
+    """
+    order = Window.partitionBy("set").orderBy(F.desc("room"), "key").rowsBetween(-EARLIER, -1)
+    named = named.withColumn("earlier", F.collect_list("key").over(order)).join(maps, "set")
+    once = (F.col("other_component") == F.col("main")) | (F.col("set") < F.col("other_set"))
     return _pairs_of(named.where("component != main").join(_other(named), "key").where(
-        (F.col("component") != F.col("other_component")) & _possible("", "other_", percent)))
+        (F.col("component") != F.col("other_component")) & once & _possible("", "other_", percent)
+        & ~F.arrays_overlap("earlier", "other_earlier")))
 
 
 def _other(df: DataFrame) -> DataFrame:
@@ -284,13 +313,16 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     members, counts = numbered_sets(docs, width)
     lists = shared_lists(docs, counts, width, percent)
     maps = members.groupBy("set").agg(F.first("bits").alias("bits"))
+    sizes = members.select("set", "size").distinct()
     labels = None
     # One set of each list stands for the others, then another that most of them are linked to by now.
     for turn in range(STAR_TURNS):
         named = _named(lists, labels)
         stars = _against_one(named, maps, turn, percent)
-        labels = _joined_labels(linked(docs, stars, width, percent), labels)
-    more = linked(docs, _apart(_named(lists, labels), maps, percent), width, percent)
+        labels = _joined_labels(linked(docs, stars, sizes, width, percent), labels)
+        # What is linked stays linked, so the next turn needs these lists only.
+        lists = named.select("key", "set", "size", "room")
+    more = linked(docs, _apart(_named(lists, labels), maps, percent), sizes, width, percent)
     labels = _joined_labels(more, labels)
 
     members = members.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn(
