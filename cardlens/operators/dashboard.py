@@ -17,7 +17,7 @@ from cardlens.functions.periods import (
     clock_bucket, parse_moment, range_bucket_count, range_bucket_index, range_bucket_start, time_bounds,
 )
 from cardlens.functions.status import is_declined, normalized_status
-from cardlens.operators.dedup import top_per_group, unique_transactions
+from cardlens.operators.dedup import newest_per_group, unique_transactions
 from cardlens.operators.facets import top_values
 
 
@@ -122,4 +122,4 @@ def rows_per_group(tx: DataFrame, field: str = "status", n: int = 100_000) -> Da
         raise ValueError("field must be status or merchant")
     rows = tx.where(F.col(field).isNotNull()).select(
         _group_value(field).alias("grp"), "txn_id", "txn_time", "amount")
-    return top_per_group(rows, "grp", n, [F.col("txn_time").desc(), F.col("txn_id").asc()])
+    return newest_per_group(rows, "grp", n)

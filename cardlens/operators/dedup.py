@@ -12,7 +12,7 @@ third of all rows costs one row per map task, not one giant sorted group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -81,18 +81,27 @@ def newest_unique(tx: DataFrame, n: int, time_col: str = "txn_time", key: str =
         k *= 4
 
 
-def top_per_group(df: DataFrame, group: str | Column, n: int, order: list[Column]) -> DataFrame:
-    """Up to ``n`` distinct rows per group by ``order``.
+def near_newest(rows: DataFrame, group: str, n: int, time: str = "txn_time") -> DataFrame:
+    """The rows of each group's newest minutes, down to the minute that holds its ``n``-th newest row.
 
-    Copies are collapsed first (map-side, so even a transaction stored a
-    huge number of times sends one row per map task). ``row_number`` then
-    lets Spark place a per-partition group limit before the window's
-    shuffle, so a hot group sends at most ``n`` rows per map task.
+    Only counts per minute are sorted by group, so a hot group never meets in one task. Rows
+    without a time count as the oldest.
     """
-    from pyspark.sql.window import Window
+    minute = F.coalesce(F.date_trunc("minute", time), F.lit("0001-01-01").cast("timestamp"))
+    rows = rows.withColumn("_minute", minute)
+    newer = Window.partitionBy("_group").orderBy(F.desc("_of")).rowsBetween(Window.unboundedPreceding, -1)
+    kept = (rows.groupBy(F.col(group).alias("_group"), F.col("_minute").alias("_of")).agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_newer", F.coalesce(F.sum("_rows").over(newer), F.lit(0)))
+            .where(F.col("_newer") < n).select("_group", "_of"))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_minute") == F.col("_of"))
+    return rows.join(kept, same, "left_semi").drop("_minute")
 
-    g = F.col(group) if isinstance(group, str) else group
-    w = Window.partitionBy(g).orderBy(*order)
-    unique = unique_transactions(df)
-    ranked = unique.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.lit(n))
-    return ranked.drop("_rank")
+
+def newest_per_group(df: DataFrame, group: str, n: int, time: str = "txn_time", key: str = "txn_id") -> DataFrame:
+    """Up to ``n`` distinct newest rows per group; equal times go by ``key``.
+
+    Copies are collapsed first, and only rows of the minutes that can hold the newest ``n`` are ranked.
+    """
+    newest = Window.partitionBy(group).orderBy(F.desc(time), F.asc(key))
+    ranked = near_newest(unique_transactions(df), group, n, time).withColumn("_rank", F.row_number().over(newest))
+    return ranked.where(F.col("_rank") <= n).drop("_rank")
