@@ -1,8 +1,9 @@
 """Mixing sources to target weights in blocks of equal token counts.
 
 Each source's documents form one stream in a seeded order, cut into blocks of
-equal length. Sainte-Laguë apportionment gives the blocks of the mix to sources
-by the highest quotients. Each shard takes the next run of quotients, so every
+equal length. The length does not grow with the corpus, so a small source comes
+as near to its target in a large mix as in a small one. Sainte-Laguë
+apportionment gives the blocks of the mix to sources by the highest quotients. Each shard takes the next run of quotients, so every
 first few shards together keep the weights. A source then repeats all of its
 blocks as often as its quota allows and fills up with blocks in a seeded order.
 """
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 from cardlens.llm.frames import WORD, numbered, running_total
 from cardlens.sources.session import cut_lineage
 
-#: Blocks of a whole mix.
-BLOCKS = 200_000
+#: Words of a block at most. A source's blocks are of one length, and quotas count them at that.
+BLOCK = 100
+#: Blocks that a source with fewer words than this many full ones is cut into, if it has as many words.
+LEAST_BLOCKS = 20
+#: Blocks that a task lists.
+LISTED = 1 << 16
 SHARDS = 16
 MOST_REPEATS = 3
 SEED = 23
@@ -56,27 +61,35 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int
     return sources.select("source", "source_size", "weight", target.alias("target"))
 
 
-def quotas(shares: DataFrame, blocks: int = BLOCKS, shards: int = SHARDS,
-           repeats: int = MOST_REPEATS) -> DataFrame:
+def quotas(shares: DataFrame, blocks: int, shards: int = SHARDS, repeats: int = MOST_REPEATS) -> DataFrame:
     """Blocks that each source gives to each shard: source, shard and quota.
 
     ``shares`` holds source, target and available, its number of blocks. The k-th block of a source,
     from 0, has the quotient target / (2k + 1). The highest quotients win.
     """
-    everything = Window.partitionBy()
-    # No source wins more than this, as a block's quotient falls short of the last winner's beyond it.
-    most = F.ceil((blocks + F.count("*").over(everything) / 2) * F.col("target") / F.sum("target").over(everything)) + 1
-    seats = (shares.where(F.col("target") > 0)
-             .withColumn("last", F.least(most, F.col("available") * repeats))
-             .select("source", "target", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last") - 1)).alias("k")))
-    rank = F.row_number().over(Window.orderBy(F.desc(F.col("target") / (2 * F.col("k") + 1)),
-                                              F.col("source").asc_nulls_last(), "k"))
-    won = seats.withColumn("rank", rank).where(F.col("rank") <= blocks)
-    shard = F.floor((F.col("rank") - 1) * shards / blocks).cast("int")
-    return won.groupBy("source", shard.alias("shard")).agg(F.count("*").alias("quota"))
-
-
-def mixed(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), blocks: int = BLOCKS,
+    everything, shard = Window.partitionBy(), Window.partitionBy("shard")
+    part = F.col("target") / F.sum("target").over(everything)
+    # Rounding moves the last winner's quotient by half a block for each source at most. So most
+    # winners are known beforehand, and only a few blocks of each source are ranked.
+    upto = (shares.where(F.col("target") > 0)
+            .select("source", "target", part.alias("part"), (F.col("available") * repeats).alias("most"),
+                    (F.count("*").over(everything) / 2).alias("slack"))
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+            .withColumn("seats", F.expr(f"((shard + 1) * {blocks}L + {shards - 1}) div {shards}"))
+            .withColumn("sure", F.least("most", F.greatest(
+                F.lit(0), F.floor((F.col("seats") - F.col("slack")) * F.col("part") - 0.5))))
+            .withColumn("last", F.least("most", F.ceil((F.col("seats") + F.col("slack")) * F.col("part")) + 1))
+            .withColumn("left", F.col("seats") - F.sum("sure").over(shard))
+            .withColumn("k", F.explode_outer(F.when(F.col("last") > F.col("sure"), F.sequence("sure", F.col("last") - 1)))))
+    rank = F.row_number().over(shard.orderBy(F.desc_nulls_last(F.col("target") / (2 * F.col("k") + 1)),
+                                             F.col("source").asc_nulls_last(), "k"))
+    upto = (upto.withColumn("won", F.col("k").isNotNull() & (rank <= F.col("left")))
+            .groupBy("source", "shard").agg((F.first("sure") + F.count_if("won")).alias("upto")))
+    before = F.lag("upto", 1, 0).over(Window.partitionBy("source").orderBy("shard"))
+    return upto.select("source", "shard", (F.col("upto") - before).alias("quota")).where("quota > 0")
+
+
+def mixed(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOCK,
           shards: int = SHARDS, repeats: int = MOST_REPEATS, seed: int = SEED) -> DataFrame:
     """The rows of ``sizes`` with source_size, target, taken and copies.
 
@@ -86,19 +99,25 @@ def mixed(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), blocks: int =
     near its target. Documents without words are not taken. Null sources form one source.
     The result is the same on each run. ``sizes`` comes from ``sized``.
     """
-    total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("total")).first()["total"]
-    blocks = max(1, min(blocks, total))
-    sources = targets(sizes, weights, repeats).withColumn(
-        "available", F.ceil(F.col("source_size") * blocks / max(1, total)))
+    sources = targets(sizes, weights, repeats).withColumn("available", F.least("source_size", F.greatest(
+        F.ceil(F.col("source_size") / block), F.lit(LEAST_BLOCKS))))
     sources = cut_lineage(sources)
-    quota = quotas(sources, blocks, shards, repeats).groupBy(F.col("source").alias("of")).agg(F.sum("quota").alias("quota"))
-    pool = (sources.join(quota, F.col("source").eqNullSafe(F.col("of")), "left")
-            .where(F.col("available") > 0)
-            .select("source", "available", F.coalesce("quota", F.lit(0)).alias("quota"),
-                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("available") - 1)).alias("block")))
-    pick = F.row_number().over(Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "block"), "block"))
-    pool = pool.select(F.col("source").alias("of"), "block", (F.expr("quota div available") + (
-        pick <= F.col("quota") % F.col("available")).cast("long")).alias("times"))
+    # Targets in blocks of the source's own length. Rounded, they are what the highest quotients give.
+    shares = sources.select("source", "available", (
+        F.col("target") * F.col("available") / F.greatest("source_size", F.lit(1))).alias("target"))
+    seats, listed = shares.agg(F.sum(F.floor(F.col("target") + 0.5)), F.sum("available")).first()
+    quota = (quotas(shares, seats or 0, shards, repeats)
+             .groupBy(F.col("source").alias("of")).agg(F.sum("quota").alias("quota")))
+    pool = (sources.join(quota, F.col("source").eqNullSafe(F.col("of")))
+            .select("of", "available", "quota", F.explode(F.sequence(
+                F.lit(0).cast("long"), F.col("available") - 1, F.lit(LISTED).cast("long"))).alias("first"))
+            .repartition(1 + (listed or 0) // LISTED, "of", "first")
+            .select("of", "available", "quota", F.lit(1).alias("one"), F.explode(F.sequence(
+                F.col("first"), F.least(F.col("first") + LISTED, "available") - 1)).alias("block"))
+            .withColumn("luck", F.xxhash64(F.lit(seed), "of", "block")))
+    pool = running_total(pool, "one", ["of"], [F.col("luck"), F.col("block")], F.shiftright("luck", 52), "rank")
+    pool = pool.select("of", "block", (F.expr("quota div available") + (
+        F.col("rank") < F.col("quota") % F.col("available")).cast("long")).alias("times")).where("times > 0")
 
     key = F.xxhash64(F.lit(seed), "doc_id")
     placed = running_total(sizes.withColumn("key", key), "size", ["source"],

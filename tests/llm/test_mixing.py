@@ -56,6 +56,16 @@ def test_mix_meets_its_targets(spark, sources):
     assert again == {r["doc_id"]: r["taken"] for r in out}
 
 
+def test_small_sources_meet_their_targets_in_a_large_mix(spark):
+    sources = {"a": [7] * 10, "b": [30] * 5, "c": [300] * 10, "d": [3], "z": [1_000_000] * 40}
+    rows = [(source, size) for source, sizes in sources.items() for size in sizes]
+    sizes = spark.createDataFrame([(i, i, *r) for i, r in enumerate(rows)], "row long, doc_id long, source string, size long")
+    found = mixed(sizes).groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    assert len(found) == len(sources)
+    for r in found:
+        assert r["sum(taken)"] == pytest.approx(r["max(target)"], rel=0.01)
+
+
 def test_quotas_follow_the_highest_quotients(spark):
     shares = {"a": 530.0, "b": 240.0, "c": 230.0}
     df = spark.createDataFrame([(s, t, 1000) for s, t in shares.items()], "source string, target double, available long")
@@ -70,6 +80,15 @@ def test_quotas_follow_the_highest_quotients(spark):
     assert {r["shard"] for r in rows} == {0, 1, 2, 3}
 
 
+def test_every_shard_takes_the_next_run_of_quotients(spark):
+    rng = random.Random(4)
+    shares = {f"s{i:02}": rng.choice((0.5, 3.0, 3.0, 40.0, 900.0)) for i in range(40)}
+    df = spark.createDataFrame([(s, t, 1000) for s, t in shares.items()], "source string, target double, available long")
+    ranked = sorted((-t / (2 * k + 1), s, k) for s, t in shares.items() for k in range(1000))[:997]
+    want = Counter((s, i * 5 // 997) for i, (_, s, _) in enumerate(ranked))
+    assert {(r["source"], r["shard"]): r["quota"] for r in quotas(df, blocks=997, shards=5).collect()} == want
+
+
 def test_odd_rows(spark):
     rows = [(*r, None, s) for r, s in zip(ODD, ["a", None, "b"] * 5)]
     out = mixed(sized(documents(spark, rows))).collect()
