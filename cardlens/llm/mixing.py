@@ -27,13 +27,16 @@ MOST_REPEATS = 3
 SEED = 23
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size of every document, a size being its number of words.
+def sized(docs: DataFrame, number: str | None = None) -> DataFrame:
+    """row, doc_id, source and size of every document, a size being its number of words.
 
-    Rows are numbered and stored, so that each text is read once.
+    The result is stored, so that each text is read once. ``number`` names a column that numbers the rows;
+    without it they get numbers.
     """
-    return numbered(docs.select("doc_id", "source", F.coalesce(
-        F.regexp_count("text", F.lit(f"({WORD})")), F.lit(0)).cast("long").alias("size")))
+    size = F.coalesce(F.regexp_count("text", F.lit(f"({WORD})")), F.lit(0)).cast("long").alias("size")
+    if number:
+        return cut_lineage(docs.select("doc_id", "source", size, F.col(number).alias("row")))
+    return numbered(docs.select("doc_id", "source", size))
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = MOST_REPEATS) -> DataFrame:

@@ -11,36 +11,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm.decontamination import contamination
+from cardlens.llm.frames import numbered
 from cardlens.llm.jaccard_join import near_duplicates
 from cardlens.llm.languages import identified, train
 from cardlens.llm.mixing import mixed, sized
 from cardlens.llm.queries import read
 from cardlens.llm.sharding import shuffled_shards
-from cardlens.sources.session import work_path
+from cardlens.sources.session import cut_lineage, work_path
+
+
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc``, with a number of its own.
+
+    Stages decide by that number, as rows may share an id or have none. No column of theirs meets one of a stage.
+    """
+    return numbered(docs.select(F.struct("*").alias("doc")), "number")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose language is not recognised: without letters, or too unlike any learned one."""
-    return identified(docs, train(docs)).where("NOT rejected").select(docs.columns)
+    others = F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("others")
+    known = identified(docs.select("text", others), train(docs)).where("NOT rejected")
+    return known.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the smallest id of each group of near copies; one without an id if none has any."""
+    rows = numbered_rows(docs)
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "doc.text")).select(
+        F.col("doc_id").alias("number"), F.col("component_id").alias("group"))
+    groups = cut_lineage(groups.join(rows.select(
+        "number", F.struct(F.col("doc.doc_id").isNull().alias("missing"), "doc.doc_id",
+                           F.xxhash64("doc.text").alias("hash"), "number").alias("order")), "number"))
+    kept = groups.groupBy("group").agg(F.min("order")["number"].alias("kept"))
+    copies = groups.join(kept, "group").where("number != kept").select("number")
+    return rows.join(copies, "number", "left_anti").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    leaked = contamination(docs, read(spark, folder, "benchmark")).select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(docs)
+    leaked = contamination(rows.select(F.col("number").alias("doc_id"), "doc.text"), read(spark, folder, "benchmark"))
+    return rows.join(leaked.select(F.col("doc_id").alias("number")), "number", "left_anti").select("doc.*")
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out whole documents so that sources come near their target weights."""
-    copies = mixed(sized(docs)).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    rows = numbered_rows(docs)
+    copies = mixed(sized(rows.select("number", "doc.doc_id", "doc.source", "doc.text"), "number")).where("copies > 0")
+    return (rows.join(copies.select(F.col("row").alias("number"), "copies"), "number")
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("doc.*"))
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
