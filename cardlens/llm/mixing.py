@@ -28,15 +28,16 @@ SEED = 23
 
 
 def sized(docs: DataFrame, number: str | None = None) -> DataFrame:
-    """row, doc_id, source and size of every document, a size being its number of words.
+    """row, doc_id, source, size and print of every document, a size being its number of words.
 
-    The result is stored, so that each text is read once. ``number`` names a column that numbers the rows;
+    ``print`` is a hash of id and text, so that only equal documents depend on their rows' numbers. The result is stored, so that each text is read once. ``number`` names a column that numbers the rows;
     without it they get numbers.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(f"({WORD})")), F.lit(0)).cast("long").alias("size")
+    columns = ["doc_id", "source", size, F.xxhash64("doc_id", "text").alias("print")]
     if number:
-        return cut_lineage(docs.select("doc_id", "source", size, F.col(number).alias("row")))
-    return numbered(docs.select("doc_id", "source", size))
+        return cut_lineage(docs.select(*columns, F.col(number).alias("row")))
+    return numbered(docs.select(*columns))
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = MOST_REPEATS) -> DataFrame:
@@ -122,7 +123,7 @@ def mixed(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = B
     pool = pool.select("of", "block", (F.expr("quota div available") + (
         F.col("rank") < F.col("quota") % F.col("available")).cast("long")).alias("times")).where("times > 0")
 
-    key = F.xxhash64(F.lit(seed), "doc_id")
+    key = F.xxhash64(F.lit(seed), "print")
     placed = running_total(sizes.withColumn("key", key), "size", ["source"],
                            [F.col("key"), F.col("doc_id"), F.col("row")], F.shiftright("key", 52))
     placed = placed.join(sources.select(F.col("source").alias("in"), "source_size", "target", "available"),
@@ -131,7 +132,7 @@ def mixed(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = B
     block_of = "({} * available) div source_size"
     last = F.expr(block_of.format("(before + size - 1)"))
     spread = (placed.where(F.col("size") > 0)
-              .withColumn("word", F.col("before") + F.pmod(F.xxhash64(F.lit(seed), "key", "row"), "size"))
+              .withColumn("word", F.col("before") + F.pmod(F.xxhash64(F.lit(seed), "key"), "size"))
               .withColumn("own", F.expr(block_of.format("word")))
               .withColumn("block", F.explode(F.sequence(F.expr(block_of.format("before")), last)))
               .withColumn("from", F.expr("greatest(before, (block * source_size + available - 1) div available)"))

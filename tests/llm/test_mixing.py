@@ -59,13 +59,24 @@ def test_mix_meets_its_targets(spark, sources):
 def test_small_sources_meet_their_targets_in_a_large_mix(spark):
     sources = {"a": [7] * 10, "b": [30] * 5, "c": [300] * 10, "d": [3], "z": [1_000_000] * 40}
     rows = [(source, size) for source, sizes in sources.items() for size in sizes]
-    sizes = spark.createDataFrame([(i, i, *r) for i, r in enumerate(rows)], "row long, doc_id long, source string, size long")
+    sizes = spark.createDataFrame([(i, i, i, *r) for i, r in enumerate(rows)],
+                                  "row long, doc_id long, print long, source string, size long")
     found = mixed(sizes).groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
     assert len(found) == len(sources)
     for r in found:
         assert r["sum(taken)"] == pytest.approx(r["max(target)"], rel=0.01)
 
 
+def test_copies_do_not_depend_on_partitions(spark):
+    rows = [(i % 150 or None, "word " * (i % 40), None, "ab"[i % 3 % 2]) for i in range(600)]
+
+    def copies(parts: int) -> Counter:
+        out = mixed(sized(documents(spark, rows).repartition(parts))).collect()
+        return Counter((r["doc_id"], r["source"], r["size"], r["taken"], r["copies"]) for r in out)
+
+    assert copies(1) == copies(7)
+
+
 def test_quotas_follow_the_highest_quotients(spark):
     shares = {"a": 530.0, "b": 240.0, "c": 230.0}
     df = spark.createDataFrame([(s, t, 1000) for s, t in shares.items()], "source string, target double, available long")
