@@ -4,8 +4,8 @@ Each source's documents form one stream in a seeded order, cut into blocks of
 equal length. The length does not grow with the corpus, so a small source comes
 as near to its target in a large mix as in a small one. Sainte-Laguë
 apportionment gives the blocks of the mix to sources by the highest quotients. Each shard takes the next run of quotients, so every
-first few shards together keep the weights. A source then repeats all of its
-blocks as often as its quota allows and fills up with blocks in a seeded order.
+first few shards together keep the weights. A source deals its blocks to its
+quotas of the shards in a seeded order, and begins anew when it has dealt all.
 """
 
 from __future__ import annotations
@@ -95,10 +95,10 @@ def quotas(shares: DataFrame, blocks: int, shards: int = SHARDS, repeats: int =
 
 def mixed(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOCK,
           shards: int = SHARDS, repeats: int = MOST_REPEATS, seed: int = SEED) -> DataFrame:
-    """The rows of ``sizes`` with source_size, target, taken and copies.
+    """The rows of ``sizes`` with source_size, target, taken, copies and shards.
 
     ``taken`` is the number of a document's words in the mix, repeats counted: at most ``repeats`` times
-    its size. ``copies`` is for uses that need whole documents: how often the mix takes
+    its size. ``shards`` lists the shards that take some, and how many words each. ``copies`` is for uses that need whole documents: how often the mix takes
     the block with a word of the document picked by a seeded hash, so the copies of a source also come
     near its target. Documents without words are not taken. Null sources form one source.
     The result is the same on each run. ``sizes`` comes from ``sized``.
@@ -110,18 +110,22 @@ def mixed(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = B
     shares = sources.select("source", "available", (
         F.col("target") * F.col("available") / F.greatest("source_size", F.lit(1))).alias("target"))
     seats, listed = shares.agg(F.sum(F.floor(F.col("target") + 0.5)), F.sum("available")).first()
-    quota = (quotas(shares, seats or 0, shards, repeats)
-             .groupBy(F.col("source").alias("of")).agg(F.sum("quota").alias("quota")))
-    pool = (sources.join(quota, F.col("source").eqNullSafe(F.col("of")))
-            .select("of", "available", "quota", F.explode(F.sequence(
+    quota = quotas(shares, seats or 0, shards, repeats)
+    end = F.sum("quota").over(Window.partitionBy("source").orderBy("shard"))
+    # A source's run of blocks for each shard, by the place where it ends.
+    runs = cut_lineage(quota.withColumn("run", F.struct(end.alias("end"), "shard")).groupBy(F.col("source").alias("of")).agg(
+        F.sum("quota").alias("quota"), F.array_sort(F.collect_list("run")).alias("runs")))
+    pool = (sources.join(runs, F.col("source").eqNullSafe(F.col("of")))
+            .select("of", "available", F.explode(F.sequence(
                 F.lit(0).cast("long"), F.col("available") - 1, F.lit(LISTED).cast("long"))).alias("first"))
             .repartition(1 + (listed or 0) // LISTED, "of", "first")
-            .select("of", "available", "quota", F.lit(1).alias("one"), F.explode(F.sequence(
+            .select("of", "available", F.lit(1).alias("one"), F.explode(F.sequence(
                 F.col("first"), F.least(F.col("first") + LISTED, "available") - 1)).alias("block"))
             .withColumn("luck", F.xxhash64(F.lit(seed), "of", "block")))
     pool = running_total(pool, "one", ["of"], [F.col("luck"), F.col("block")], F.shiftright("luck", 52), "rank")
-    pool = pool.select("of", "block", (F.expr("quota div available") + (
-        F.col("rank") < F.col("quota") % F.col("available")).cast("long")).alias("times")).where("times > 0")
+    pool = (pool.join(runs.withColumnRenamed("of", "by"), F.col("of").eqNullSafe(F.col("by"))).where("rank < quota")
+            .select("of", "block", "runs", F.explode(F.sequence("rank", F.col("quota") - 1, "available")).alias("at"))
+            .select("of", "block", F.expr("filter(runs, run -> run.end > at)[0].shard").alias("shard")))
 
     key = F.xxhash64(F.lit(seed), "print")
     placed = running_total(sizes.withColumn("key", key), "size", ["source"],
@@ -138,8 +142,11 @@ def mixed(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = B
               .withColumn("from", F.expr("greatest(before, (block * source_size + available - 1) div available)"))
               .withColumn("to", F.expr("least(before + size, ((block + 1) * source_size + available - 1) div available)")))
     taken = (spread.join(pool, (F.col("source").eqNullSafe(F.col("of"))) & (spread["block"] == pool["block"]))
-             .groupBy("row").agg(F.sum((F.col("to") - F.col("from")) * F.col("times")).alias("taken"),
-                                 F.sum(F.when(F.col("own") == spread["block"], F.col("times"))).alias("copies")))
+             .groupBy("row", "shard").agg(F.sum(F.col("to") - F.col("from")).alias("words"),
+                                          F.count_if(F.col("own") == spread["block"]).alias("copies"))
+             .groupBy("row").agg(F.sum("words").alias("taken"), F.sum("copies").alias("copies"),
+                                 F.array_sort(F.collect_list(F.struct("shard", "words"))).alias("shards")))
     return (placed.join(taken, "row", "left")
             .select("row", "doc_id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("copies", F.lit(0)).alias("copies")))
+                    F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("copies", F.lit(0)).alias("copies"),
+                    F.coalesce("shards", F.array().cast("array<struct<shard:int,words:bigint>>")).alias("shards")))

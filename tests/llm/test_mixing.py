@@ -67,6 +67,19 @@ def test_small_sources_meet_their_targets_in_a_large_mix(spark):
         assert r["sum(taken)"] == pytest.approx(r["max(target)"], rel=0.01)
 
 
+def test_each_shard_keeps_the_weights(spark):
+    rng = random.Random(2)
+    rows = [(i, "word " * rng.choice((1, 5, 30, 200)), None, rng.choice("aabbbbbbc")) for i in range(400)]
+    words, target = Counter(), {}
+    for r in mixed(sized(documents(spark, rows)), block=10, shards=4).collect():
+        assert sum(s["words"] for s in r["shards"]) == r["taken"]
+        target[r["source"]] = r["target"]
+        words.update({(r["source"], s["shard"]): s["words"] for s in r["shards"]})
+    assert len(words) == 12
+    for (source, _), count in words.items():
+        assert abs(count - target[source] / 4) <= 30
+
+
 def test_copies_do_not_depend_on_partitions(spark):
     rows = [(i % 150 or None, "word " * (i % 40), None, "ab"[i % 3 % 2]) for i in range(600)]
 
