@@ -2,8 +2,9 @@
 
 Texts are cut into chunks that are counted independently. A chunk's map says
 what it adds whatever state it starts in, apart from the word at each end;
-the maps of one text are then composed in order. A text of any length is so
-counted in parallel, and only short maps are shuffled.
+one task then composes the maps of a text in order and counts the words that
+chunks cut. So a text with spaces is counted in parallel and its maps are short.
+A chunk without a space is passed on whole and counted in that task.
 """
 
 from __future__ import annotations
