@@ -22,19 +22,20 @@ SEED = 17
 
 
 def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = SEED,
-                    bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+                    bucket_bytes: int = BUCKET_BYTES, repeat: str | None = None) -> DataFrame:
     """The rows of ``docs`` with their ``shard`` and their ``slot`` in it, both from 0.
 
     Row counts of shards differ by one at most, and slots have no gaps. The same rows and seed
     give the same places. Any columns may hold nulls; columns named shard or slot are replaced.
-    An empty table stays empty. ``docs`` needs the columns doc_id and text.
+    An empty table stays empty. ``docs`` needs the columns doc_id and text. ``repeat`` names a column
+    that numbers the copies of a repeated document, so that they are scattered like any other rows.
     """
     docs = docs.drop("shard", "slot")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
     total = docs.agg(F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()["bytes"]
     buckets = int(total // bucket_bytes) + 1
     # The text's length tells most rows apart that share an id or have none.
-    key = F.xxhash64(F.lit(seed), "doc_id", F.length("text"))
+    key = F.xxhash64(F.lit(seed), "doc_id", F.length("text"), *([repeat] if repeat else []))
     keyed = (docs.select(F.struct("*").alias("doc"), key.alias("key"))
              .withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int")))
     counts = keyed.groupBy("bucket").agg(F.count("*").alias("rows"))

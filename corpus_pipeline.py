@@ -19,6 +19,9 @@ from cardlens.llm.queries import read
 from cardlens.llm.sharding import shuffled_shards
 from cardlens.sources.session import cut_lineage, work_path
 
+#: Column that numbers the copies of a document in the mix, for the shuffle. The shards do not have it.
+REPEAT = "mix_repeat_"
+
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
     """Each row as ``doc``, with a number of its own.
@@ -57,15 +60,16 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out whole documents so that sources come near their target weights."""
-    rows = numbered_rows(docs)
+    rows = numbered_rows(docs.drop(REPEAT))
     copies = mixed(sized(rows.select("number", "doc.doc_id", "doc.source", "doc.text"), "number")).where("copies > 0")
     return (rows.join(copies.select(F.col("row").alias("number"), "copies"), "number")
-            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("doc.*"))
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(REPEAT))
+            .select("doc.*", REPEAT))
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their shard and slot in a shuffle of the whole table."""
-    return shuffled_shards(docs)
+    return shuffled_shards(docs, repeat=REPEAT if REPEAT in docs.columns else None).drop(REPEAT)
 
 
 STAGES = [

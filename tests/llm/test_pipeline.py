@@ -23,7 +23,7 @@ def folder(spark, tmp_path_factory):
 def after(stage, spark, folder, rows: list[tuple]) -> Counter:
     """What a stage leaves of the rows, as (doc_id, text), after a look at the other columns."""
     docs = documents(spark, rows).withColumns({"copies": F.lit("c"), "number": F.lit("n"), "rejected": F.lit("r")})
-    out = stage(spark, docs, folder)
+    out = stage(spark, docs, folder).drop(pipeline.REPEAT)
     assert out.columns == docs.columns
     found = out.collect()
     assert {(r["score"], r["copies"], r["number"], r["rejected"], r["row"]) for r in found} <= {("d", "c", "n", "r", 7)}

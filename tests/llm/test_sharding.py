@@ -42,6 +42,15 @@ def test_same_seed_same_places_and_other_seed_others(spark):
     assert follows < 10
 
 
+def test_copies_of_a_document_are_scattered(spark):
+    docs = documents(spark, [(i, f"text {i}") for i in range(400)]).selectExpr("*", "explode(array(1, 2, 3)) AS copy")
+    shards = defaultdict(set)
+    for r in shuffled_shards(docs, shards=16, bucket_bytes=1000, repeat="copy").collect():
+        shards[r["doc_id"]].add(r["shard"])
+    # Three places at random are in one of 16 shards once in 256 times.
+    assert sum(len(s) == 1 for s in shards.values()) < 20
+
+
 def test_no_rows(spark):
     assert shuffled_shards(documents(spark, [])).collect() == []
     assert [(r["shard"], r["slot"]) for r in shuffled_shards(documents(spark, [(None, None)])).collect()] == [(0, 0)]
