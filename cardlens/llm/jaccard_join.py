@@ -75,7 +75,8 @@ def _keys(shingles: np.ndarray, counts: np.ndarray, percent: int, small: int) ->
     """The lists that a set enters, and how many shingles it can share from there on."""
     size, keys, rooms = len(shingles), [], []
     ordered = shingles[np.argsort(counts[bucket(shingles, COUNTED)], kind="stable")]
-    if size > small:
+    # Sets this small can be similar by a single shingle, which no pair shows.
+    if size > small or max(size, 2) * percent <= 100:
         last = first_shingles(size, percent, 1)
         keys.append(ordered[:last])
         rooms.append(size - np.arange(last))

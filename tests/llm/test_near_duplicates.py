@@ -80,3 +80,10 @@ def test_chain_of_copies_in_one_common_passage(spark):
 def test_odd_rows(spark):
     assert got(near_duplicates(documents(spark, ODD))) == sorted(brute_force(ODD), key=repr)
     assert got(near_duplicates(documents(spark, []))) == []
+
+
+def test_one_shared_shingle_links_small_sets(spark):
+    # One, two and three runs of five words.
+    docs = documents(spark, [(1, "a b c d e"), (2, "a b c d e f"), (3, "v w x y z"), (4, "t u v w x y z")])
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, percent=50).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, percent=33).collect()} == {1: 1, 2: 1, 3: 3, 4: 3}
