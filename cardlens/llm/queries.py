@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.llm.alignment import aligned
 from cardlens.llm.decontamination import with_contamination
 from cardlens.llm.exact_dedup import exact_duplicates
 from cardlens.llm.jaccard_join import near_duplicates
@@ -44,6 +45,14 @@ def document_token_counts(spark: SparkSession, folder: str, model_file: str | No
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
 
 
+def aligned_documents(spark: SparkSession, folder: str, byte_file: str | None = None,
+                      piece_file: str | None = None) -> DataFrame:
+    """How the tokens of every document correspond between a byte-level tokenizer and one of pieces."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
+    return aligned(read(spark, folder, "documents"), byte_file or tokenizer_file("byte_bpe_50k.json"),
+                   piece_file or tokenizer_file(), digest).withColumnRenamed("groups", "groups_sha256")
+
+
 def packed_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """All documents as packed rows of token ids."""
     return packed(read(spark, folder, "documents"), model_file or tokenizer_file())
