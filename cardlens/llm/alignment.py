@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.llm.frames import by_bytes
 from cardlens.llm.pieces import SPACE, read_vocabulary
 from cardlens.sources.session import work_path
 
@@ -121,7 +122,9 @@ class Aligner:
                 continue
             ids_a, ends_a, ids_b, ends_b = found
             word_ends = np.cumsum([len(words[i].encode()) + 1 for i in at])
-            cuts, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+            both = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+            twice = np.diff(both, append=-1) == 0
+            cuts, shared = both[~twice], both[twice]
             # Between two cuts lies exactly one overlap of a token of A with one of B.
             links.append(ids_a[np.searchsorted(ends_a, cuts)] * PAIR + ids_b[np.searchsorted(ends_b, cuts)])
             ends = np.stack([np.searchsorted(x, word_ends, "right") for x in (ends_a, ends_b, shared, cuts)], axis=1)
@@ -183,17 +186,6 @@ def _aligner(key: str, byte_level: str, pieces: bytes) -> Aligner:
     return _READY[key]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most BLOCK bytes of text, or of one row."""
-    for batch in batches:
-        total = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
-        at = 0
-        while at < len(batch):
-            end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + BLOCK, "right")))
-            yield batch.slice(at, end - at)
-            at = end
-
-
 def _totals(docs: pa.Table, weights: pa.Table) -> pa.Table:
     """Adds up what a block's id pairs weigh in each of its documents."""
     weights = weights.sort_by("at")
@@ -232,7 +224,7 @@ def aligned(docs: DataFrame, byte_file: str, piece_file: str, groups: Column | N
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(key, byte_level, pieces)
-        for i, batch in enumerate(_slices(batches)):
+        for i, batch in enumerate(by_bytes(batches, BLOCK)):
             found = aligner.block(batch["text"].to_pylist())
             block = (TaskContext.get().partitionId() << 32) + i
             numbers = pa.array(np.full(len(batch), block))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,3 +50,14 @@ def running_total(df: DataFrame, value: str, group: Sequence[str], order: Sequen
     joined = df.join(totals, same)
     return joined.withColumn(name, F.col("carried_") + F.col("inside_")).drop(
         "slice_", "carried_", "inside_", *(f"of_{k}" for k in keys))
+
+
+def by_bytes(batches: Iterator[pa.RecordBatch], limit: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes of a text column without nulls, or of one row."""
+    for batch in batches:
+        total = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + limit, "right")))
+            yield batch.slice(at, end - at)
+            at = end

@@ -19,6 +19,8 @@ from cardlens.llm.jaccard_join import near_duplicates
 from cardlens.llm.languages import identified, train
 from cardlens.llm.mixing import mixed, sized
 from cardlens.llm.packing import packed
+from cardlens.llm.personal_data import KINDS, excerpts, personal_data
+from cardlens.llm.personal_data import train as train_tagger
 from cardlens.llm.prefix_tree import prefix_tree, read_back
 from cardlens.llm.secrets import findings, scan_new
 from cardlens.llm.sharding import shuffled_shards
@@ -88,6 +90,20 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(listed(of(*basic)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and spans of the personal data in every document."""
+    docs = read(spark, folder, "documents")
+    found = personal_data(docs, train_tagger(excerpts(docs)))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_rule = F.filter("found", lambda s: s["by_rule"])
+    return found.select("doc_id", *(F.size(F.filter(by_rule, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+                                    for kind in KINDS),
+                        F.sha2(listed(by_rule), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for each group of equal texts."""
     return exact_duplicates(read(spark, folder, "documents"))
