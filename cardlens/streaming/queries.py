@@ -10,13 +10,16 @@ redelivered transaction is collapsed inside its batch and again on read.
 
 The approval query keeps one short row per transaction in the same way. Each
 batch then recounts the minutes it touched from these rows, reading only
-their days, and writes absolute counts. A minute's transactions only grow in number,
+their hours, and writes absolute counts. A minute's transactions only grow in number,
 so its row with the highest total is the current one. Hour-to-date totals
 are computed on read. Restarts, replays and redeliveries never count twice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +32,10 @@ from cardlens.sources.schemas import (
     APPROVAL_FLAGS, INGESTED, MINUTE_COUNTS, PARSED_TXN_COLUMNS, QUARANTINE, QUARANTINE_COLUMNS,
 )
 from cardlens.sources.tables import ensure_table, write_partitions
+from cardlens.streaming.compaction import compact_appended, read_appended
 
 BY_DAY = ["txn_date", "writer", "batch_id"]
+BY_HOUR = ["txn_date", "hour", "writer", "batch_id"]
 BY_BATCH = ["writer", "batch_id"]
 
 
@@ -81,7 +86,7 @@ def start_ingest(messages: DataFrame, table: str, quarantine: str, checkpoint: s
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """Stored transactions, each ``txn_id`` once."""
-    stored = spark.read.schema(INGESTED).parquet(table).select("msg_offset", *PARSED_TXN_COLUMNS)
+    stored = read_appended(spark, table, INGESTED).select("msg_offset", *PARSED_TXN_COLUMNS)
     return first_deliveries(stored).select(*PARSED_TXN_COLUMNS)
 
 
@@ -102,20 +107,20 @@ def write_minute_batch(batch: DataFrame, batch_id: int, out: str, writer: str) -
     spark = batch.sparkSession
     batch = batch.distinct().persist()
     try:
-        write_partitions(_signed(batch, writer, batch_id), _flags(out), BY_DAY)
-        # One row per calendar day.
-        days = batch.groupBy("txn_date").agg(F.min("time").alias("first"), F.max("time").alias("last")).collect()
-        if not days:
+        write_partitions(_signed(batch, writer, batch_id), _flags(out), BY_HOUR)
+        hours = {r["txn_date"]: r["hours"] for r in
+                 batch.groupBy("txn_date").agg(F.collect_set("hour").alias("hours")).collect()}
+        if not hours:
             return
-        stored = spark.read.schema(APPROVAL_FLAGS).parquet(_flags(out)).where(
-            F.col("txn_date").isin([d["txn_date"] for d in days])
-            & F.col("time").between(min(d["first"] for d in days), max(d["last"] for d in days)))
+        touched = reduce(or_, ((F.col("txn_date") == day) & F.col("hour").isin(at) for day, at in hours.items()))
+        stored = read_appended(spark, _flags(out), APPROVAL_FLAGS, list(hours)).where(touched)
         counts = (stored.join(batch.select("time").distinct(), "time", "left_semi")
                   .select("txn_id", "time", "approved").distinct()
                   .groupBy("time").agg(F.count(F.lit(1)).alias("ttl_txn_min"),
-                                       F.count_if("approved").alias("approved_txn_min"))).persist()
+                                       F.count_if("approved").alias("approved_txn_min"))
+                  .withColumn("txn_date", F.to_date("time"))).persist()
         try:
-            write_partitions(_signed(counts, writer, batch_id), _minutes(out), BY_BATCH)
+            write_partitions(_signed(counts, writer, batch_id), _minutes(out), BY_DAY)
         finally:
             counts.unpersist()
     finally:
@@ -129,18 +134,23 @@ def start_approval_stream(messages: DataFrame, out: str, checkpoint: str, trigge
     ``out`` gets two tables: ``transactions`` and ``minutes``. One query at a time may write to it.
     ``reject`` is the caller's own scoring rule, see ``parse_transactions``.
     """
-    ensure_table(messages.sparkSession, _flags(out), APPROVAL_FLAGS, BY_DAY)
-    ensure_table(messages.sparkSession, _minutes(out), MINUTE_COUNTS, BY_BATCH)
+    ensure_table(messages.sparkSession, _flags(out), APPROVAL_FLAGS, BY_HOUR)
+    ensure_table(messages.sparkSession, _minutes(out), MINUTE_COUNTS, BY_DAY)
     flags = parse_transactions(messages, reject=reject).where(~F.col("rejected")).select(
-        "txn_id", clock_bucket("1 minute").alias("time"), (F.col("status") == APPROVED).alias("approved"), "txn_date")
+        "txn_id", clock_bucket("1 minute").alias("time"), (F.col("status") == APPROVED).alias("approved"), "txn_date", "hour")
     writer = (flags.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: write_minute_batch(df, bid, out, _writer(df))))
     return _trigger(writer, trigger, once).start()
 
 
+def current_minutes(counts: DataFrame) -> DataFrame:
+    """The row with the highest total of each minute."""
+    return latest_per_key(counts, ["time"], ["ttl_txn_min"])
+
+
 def read_minutes(spark: SparkSession, out: str) -> DataFrame:
     """Current per-minute counts: the row with the highest total of each minute."""
-    rows = latest_per_key(spark.read.schema(MINUTE_COUNTS).parquet(_minutes(out)), ["time"], ["ttl_txn_min"])
+    rows = current_minutes(read_appended(spark, _minutes(out), MINUTE_COUNTS))
     return rows.select("time", "ttl_txn_min", "approved_txn_min",
                        rate("approved_txn_min", "ttl_txn_min").alias("approved_rate_min")).select(*MINUTE_COLUMNS)
 
@@ -148,3 +158,14 @@ def read_minutes(spark: SparkSession, out: str) -> DataFrame:
 def read_minute_metrics(spark: SparkSession, out: str) -> DataFrame:
     """Minute rows with calendar parts and hour-to-date totals."""
     return hour_to_date(read_minutes(spark, out).select("time", "ttl_txn_min", "approved_txn_min"))
+
+
+def compact_transactions(spark: SparkSession, table: str, cutoff: str) -> list[str]:
+    """Merges the ingest query's files of the days before ``cutoff``, each ``txn_id`` once; returns the merged days."""
+    return compact_appended(spark, table, INGESTED, cutoff, first_deliveries)
+
+
+def compact_minutes(spark: SparkSession, out: str, cutoff: str) -> list[str]:
+    """The same for both tables of the minute-approval query; returns the merged days of the minutes."""
+    compact_appended(spark, _flags(out), APPROVAL_FLAGS, cutoff, DataFrame.distinct)
+    return compact_appended(spark, _minutes(out), MINUTE_COUNTS, cutoff, current_minutes)
