@@ -49,6 +49,26 @@ SENSOR_READINGS = StructType([
     StructField("value", DoubleType()),
 ])
 
+# Disputes raised by card holders.
+CHARGEBACKS = StructType([
+    StructField("case_id", LongType()),
+    StructField("received_time", TimestampType()),
+    StructField("cc_no", StringType()),
+    StructField("txn_id", StringType()),
+    StructField("purchase_day", DateType()),
+    StructField("amount", DoubleType()),
+    StructField("reason", StringType()),
+])
+
+# Cards, BINs and merchants blocked for a time.
+BLOCKLIST = StructType([
+    StructField("entry_id", LongType()),
+    StructField("kind", StringType()),
+    StructField("value", StringType()),
+    StructField("blocked_from", TimestampType()),
+    StructField("blocked_to", TimestampType()),
+])
+
 # A transaction parsed from a message.
 PARSED_TXN = StructType([
     StructField("txn_id", StringType()),
@@ -70,6 +90,9 @@ PARSED_TXN = StructType([
     StructField("min", IntegerType()),
 ])
 
+# A screened transaction with the names of the rules that reject it.
+DECISION_COLUMNS = ["txn_id", "cc_no", "merchant", "txn_time", "amount", "score", "status", "reasons"]
+
 PARSED_TXN_COLUMNS = [f.name for f in PARSED_TXN.fields]
 
 # Which streaming query stored a row, and in which of its batches.
@@ -78,6 +101,9 @@ WRITTEN_BY = [StructField("writer", StringType()), StructField("batch_id", LongT
 # The stream's transaction table, partitioned by txn_date, writer and batch_id.
 INGESTED = StructType([StructField("msg_offset", LongType()), *PARSED_TXN.fields, *WRITTEN_BY])
 
+DECISIONS = StructType([StructField("msg_offset", LongType()), *(f for f in PARSED_TXN.fields if f.name in DECISION_COLUMNS),
+                        StructField("reasons", ArrayType(StringType())), StructField("txn_date", DateType()), *WRITTEN_BY])
+
 QUARANTINE = StructType([*TXN_MESSAGES.fields, StructField("reject_reason", StringType()), *WRITTEN_BY])
 QUARANTINE_COLUMNS = ["msg_offset", "topic_partition", "arrival_time", "value", "reject_reason"]
 
@@ -102,9 +128,12 @@ TABLE_SCHEMAS = {
     "card_txns": CARD_TXNS,
     "txn_messages": TXN_MESSAGES,
     "sensor_readings": SENSOR_READINGS,
+    "chargebacks": CHARGEBACKS,
+    "blocklist": BLOCKLIST,
 }
 
 __all__ = [
     "CARD_TXNS", "CARD_TXN_COLUMNS", "TXN_MESSAGES", "SENSOR_READINGS", "PARSED_TXN",
-    "PARSED_TXN_COLUMNS", "INGESTED", "QUARANTINE", "QUARANTINE_COLUMNS", "APPROVAL_FLAGS", "MINUTE_COUNTS", "TABLE_SCHEMAS", "ITEMS", "TAGS",
+    "PARSED_TXN_COLUMNS", "INGESTED", "QUARANTINE", "QUARANTINE_COLUMNS", "APPROVAL_FLAGS", "MINUTE_COUNTS",
+    "CHARGEBACKS", "BLOCKLIST", "DECISIONS", "DECISION_COLUMNS", "TABLE_SCHEMAS", "ITEMS", "TAGS",
 ]

@@ -65,7 +65,7 @@ def duck(folder: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("card_txns", "txn_messages", "sensor_readings"):
+    for name in ("card_txns", "txn_messages", "sensor_readings", "chargebacks", "blocklist"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
