@@ -98,9 +98,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def of(kind: str) -> Column:
+        return F.filter("found", lambda s: s["by_rule"] & (s["kind"] == kind))
+
     by_rule = F.filter("found", lambda s: s["by_rule"])
-    return found.select("doc_id", *(F.size(F.filter(by_rule, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                                    for kind in KINDS),
+    return found.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
                         F.sha2(listed(by_rule), 256).alias("base_sha256"), listed("found").alias("spans"))
 
 

@@ -5,13 +5,17 @@ All numbers and addresses here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cardlens.llm import personal_data as pd
+from cardlens.llm.queries import document_personal_data
 from tests.llm.texts import ODD, documents, words
 
 PLAIN = {
@@ -95,3 +99,16 @@ def test_training_reads_a_bounded_sample(spark):
     assert 50 < len(found) < 200 and max(map(len, found)) <= pd.EXCERPT
     assert pd.excerpts(documents(spark, [])) == []
     assert isinstance(pd.train([], epochs=1).letters, np.ndarray)
+
+
+def test_counts_and_digests_of_documents(spark, sf0001):
+    got = {r["doc_id"]: r for r in document_personal_data(spark, sf0001).collect()}
+    docs = pq.read_table(f"{sf0001}/documents.parquet").to_pylist()
+    assert len(got) == len(docs)
+    for doc in docs:
+        spans, row = pd.by_rules(doc["text"] or ""), got[doc["doc_id"]]
+        listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
+        count = Counter(kind for *_, kind in spans)
+        assert [row[f"n_{kind}"] for kind in pd.KINDS] == [count[kind] for kind in pd.KINDS]
+        assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row["spans"].split(","))
