@@ -29,7 +29,9 @@ from cardlens.llm.pieces import SPACE, read_vocabulary
 from cardlens.sources.session import work_path
 
 #: Bytes of text in a block; a longer text is a block by itself.
-BLOCK = 8 << 20
+BLOCK = 6 << 20
+#: Words whose alignment a worker keeps for its next blocks.
+KEPT_WORDS = 200_000
 #: Words that are encoded as one text.
 JOINED = 4096
 #: An id pair is one number: the first id times this, plus the second.
@@ -65,6 +67,11 @@ class _Words:
     links: np.ndarray
     bad: np.ndarray
 
+    def __add__(self, more: _Words) -> _Words:
+        return _Words(self.groups + more.groups, np.concatenate([self.counts, more.counts]),
+                      np.concatenate([self.first, more.first + len(self.links)]), np.concatenate([self.links, more.links]),
+                      np.concatenate([self.bad, more.bad]))
+
 
 class Aligner:
     """Two tokenizers of a worker: a byte-level one (A) and one with byte pieces (B)."""
@@ -85,6 +92,7 @@ class Aligner:
         self.sizes_a, self.sizes_b = (np.array([len(x) for x in t]) for t in (self.bytes_a, self.bytes_b))
         self.names = [f"{i}{end}" for size, ends in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;"))
                       for i in range(size) for end in ends]
+        self.kept, self.place = self.words([]), {}
 
     def tokens(self, text: str) -> tuple[np.ndarray, ...] | None:
         """Ids and byte ends of both tokenizers' tokens of a space and the text; None if the bytes of either differ."""
@@ -138,6 +146,17 @@ class Aligner:
                 begin = end
         return _Words(groups, counts, first, np.concatenate(links) if links else np.zeros(0, np.int64), bad)
 
+    def known_words(self, words: list[str]) -> tuple[_Words, np.ndarray]:
+        """The alignment of all kept and given words, and where it has each of the given ones."""
+        place = np.array([self.place.get(w, -1) for w in words], np.int64)
+        new = np.flatnonzero(place < 0)
+        found = self.kept + self.words([words[i] for i in new])
+        place[new] = len(self.kept.groups) + np.arange(len(new))
+        if len(found.groups) <= KEPT_WORDS or not self.place:
+            self.kept = found
+            self.place.update((words[i], int(place[i])) for i in new)
+        return found, place
+
     def _listed(self, ids_a: np.ndarray, of_a: np.ndarray, ids_b: np.ndarray, of_b: np.ndarray) -> list[str]:
         """The ids with what follows them, in order: ``a,a|b;`` for each group."""
         order = np.zeros(len(ids_a) + len(ids_b), np.int64)
@@ -154,8 +173,8 @@ class Aligner:
         """
         split = [_BETWEEN_WORDS.split(t) for t in texts]
         coded = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
-        found = self.words(coded.dictionary.to_pylist())
-        word, of = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), [len(s) for s in split])
+        found, place = self.known_words(coded.dictionary.to_pylist())
+        word, of = place[coded.indices.to_numpy()], np.repeat(np.arange(len(texts)), [len(s) for s in split])
         good = np.bincount(of, found.bad[word], len(texts)) == 0
         word, of = word[good[of]], of[good[of]]
         n = np.stack([np.bincount(of, found.counts[word, k], len(texts)) for k in range(4)]).astype(np.int64)
