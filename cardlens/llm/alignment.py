@@ -29,9 +29,9 @@ from cardlens.llm.pieces import SPACE, read_vocabulary
 from cardlens.sources.session import work_path
 
 #: Bytes of text in a block; a longer text is a block by itself.
-BLOCK = 6 << 20
+BLOCK = 4 << 20
 #: Words whose alignment a worker keeps for its next blocks.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 300_000
 #: Words that are encoded as one text.
 JOINED = 4096
 #: An id pair is one number: the first id times this, plus the second.

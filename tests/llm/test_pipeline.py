@@ -36,6 +36,10 @@ def test_language_stage_keeps_other_columns(spark, folder):
     assert found and found <= Counter(r for r in ODD if r[1] and any(c.isalpha() for c in r[1]))
 
 
+def test_without_labels_every_document_stays(spark, folder):
+    assert after(pipeline.known_language, spark, folder, ODD) == Counter(ODD)
+
+
 def test_one_row_of_near_copies_stays(spark, folder):
     rows = [*ODD, (None, PASSAGE), (None, PASSAGE), (5, PASSAGE), (5, PASSAGE), (6, PASSAGE), (None, "no id"), (None, "no id")]
     want = Counter(ODD) + Counter([(5, PASSAGE), (None, "no id")])
