@@ -32,9 +32,15 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language is not recognised: without letters, or too unlike any learned one."""
+    """Drops documents whose language is not recognised: without letters, or too unlike any learned one.
+
+    Without a labelled text there is nothing to learn from, and all documents stay.
+    """
+    model = train(docs)
+    if model is None:
+        return docs
     others = F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("others")
-    known = identified(docs.select("text", others), train(docs)).where("NOT rejected")
+    known = identified(docs.select("text", others), model).where("NOT rejected")
     return known.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
