@@ -8,6 +8,14 @@
     python -m cardlens ingest           --source DIR --table DIR --quarantine DIR \
                                         --checkpoint DIR [--trigger "1 second"] [--once]
     python -m cardlens approvals-stream --source DIR --out DIR --checkpoint DIR [--once]
+    python -m cardlens screen           --source DIR --table DIR --quarantine DIR --blocklist DIR \
+                                        --checkpoint DIR [--rule "amount=amount > 1000"] [--once]
+    python -m cardlens compact-stream   --table DIR --out DIR --cutoff 2025-02-01
+    python -m cardlens blocklist        --tables DIR --blocklist DIR
+    python -m cardlens reconcile        --tables DIR --out DIR
+
+``compact-stream`` takes the table of ``ingest`` and the output of ``approvals-stream``; both
+queries may go on meanwhile. ``blocklist`` replaces the list that ``screen`` reads for each batch.
 
 ``--tables`` is a folder holding ``card_txns.parquet``; ``--source`` a folder
 of message files, or left out for Kafka:
@@ -29,7 +37,7 @@ from pyspark.sql.functions import expr
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="cardlens")
     p.add_argument("job", choices=["card-rollups", "merchant-day", "approval-metrics", "compact", "expire",
-                                   "ingest", "approvals-stream"])
+                                   "ingest", "approvals-stream", "screen", "compact-stream", "blocklist", "reconcile"])
     p.add_argument("--tables")
     p.add_argument("--out")
     p.add_argument("--cutoff")
@@ -45,6 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
                    help="option of the message source, such as subscribe=txns; may be repeated")
     p.add_argument("--reject", help='SQL condition that rejects a transaction; default: "score < 5"')
+    p.add_argument("--blocklist", help="folder of the blocklist that screening reads")
+    p.add_argument("--rule", action="append", default=[], metavar="NAME=CONDITION",
+                   help="SQL condition under which screening rejects, with its name; may be repeated")
     p.add_argument("--once", action="store_true")
     a = p.parse_args(argv)
 
@@ -68,7 +79,21 @@ def main(argv: list[str] | None = None) -> int:
     elif a.job == "expire":
         from cardlens.sources.maintenance import write_retained
         write_retained(card_txns(spark, a.tables), a.out, a.as_of, a.ttl)
+    elif a.job == "compact-stream":
+        from cardlens.streaming.queries import compact_minutes, compact_transactions
+        if a.table:
+            compact_transactions(spark, a.table, a.cutoff)
+        if a.out:
+            compact_minutes(spark, a.out, a.cutoff)
+    elif a.job == "blocklist":
+        from cardlens.plans.fraud import blocklist_refresh
+        blocklist_refresh(spark, a.tables, a.blocklist)
+    elif a.job == "reconcile":
+        from cardlens.plans.fraud import chargeback_reconciliation
+        chargeback_reconciliation(spark, a.tables, a.out)
     else:
+        from cardlens.sources.schemas import BLOCKLIST
+        from cardlens.sources.versions import read_replaced
         from cardlens.streaming.messages import read_messages
         from cardlens.streaming.queries import start_approval_stream, start_ingest
 
@@ -76,6 +101,11 @@ def main(argv: list[str] | None = None) -> int:
         reject = expr(a.reject) if a.reject else None
         if a.job == "ingest":
             q = start_ingest(messages, a.table, a.quarantine, a.checkpoint, a.trigger or "1 second", a.once, reject)
+        elif a.job == "screen":
+            from cardlens.streaming.screening import score_rule, start_screening
+            rules = score_rule() | {name: expr(rule) for name, rule in (r.split("=", 1) for r in a.rule)}
+            q = start_screening(messages, lambda: read_replaced(spark, a.blocklist, BLOCKLIST), a.table, a.quarantine,
+                                a.checkpoint, rules, a.trigger or "1 second", a.once)
         else:
             q = start_approval_stream(messages, a.out, a.checkpoint, a.trigger or "1 minute", a.once, reject)
         q.awaitTermination()

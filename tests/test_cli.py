@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from cardlens.__main__ import main
+from cardlens.streaming.queries import read_minutes
 
 
 def test_batch_jobs_write_their_tables(spark, sf0001):
@@ -23,3 +24,22 @@ def test_ingest_job_processes_available_messages(spark, sf0001):
             "--quarantine", out + "/q", "--checkpoint", out + "/c", "--once"]
     assert main(args) == 0
     assert spark.read.parquet(out + "/t").count() > 0
+
+
+def test_screening_reads_the_refreshed_blocklist_and_is_compacted(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["blocklist", "--tables", sf0001, "--blocklist", out + "/list"]) == 0
+    assert main(["screen", "--source", sf0001, "--glob", "txn_messages*.parquet", "--table", out + "/s", "--quarantine", out + "/sq",
+                 "--blocklist", out + "/list", "--checkpoint", out + "/sc", "--rule", "large=amount >= 50", "--once"]) == 0
+    reasons = {r["reason"] for r in spark.read.parquet(out + "/s").selectExpr("explode(reasons) AS reason").distinct().collect()}
+    assert {"score", "large"} <= reasons
+    assert main(["reconcile", "--tables", sf0001, "--out", out + "/cases"]) == 0
+    assert spark.read.parquet(out + "/cases/cases").count() > 0
+
+
+def test_compaction_job(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["approvals-stream", "--source", sf0001, "--glob", "txn_messages*.parquet", "--out", out + "/m", "--checkpoint", out + "/c", "--once"]) == 0
+    before = sorted(read_minutes(spark, out + "/m").collect())
+    assert main(["compact-stream", "--out", out + "/m", "--cutoff", "2025-02-01"]) == 0
+    assert sorted(read_minutes(spark, out + "/m").collect()) == before
