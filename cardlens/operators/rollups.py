@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlens.functions.money import spending_measures, sum_cents
+from cardlens.functions.money import finite, spending_measures, sum_cents
 from cardlens.operators.dedup import latest_per_key, unique_transactions
 from cardlens.sources.session import cut_lineage
 
@@ -73,8 +73,8 @@ def hourly_partials(tx: DataFrame) -> DataFrame:
     """
     unique = unique_transactions(tx.select("txn_id", "cc_no", "txn_time", "amount"))
     return (unique.groupBy("cc_no", period_key("hour").alias("hour"))
-            .agg(sum_cents("amount").alias("cents"), F.count("amount").alias("amounts"),
-                 F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
+            .agg(sum_cents("amount").alias("cents"), F.count(finite("amount")).alias("amounts"),
+                 F.min(finite("amount")).alias("min_amount"), F.max(finite("amount")).alias("max_amount"),
                  F.count(F.lit(1)).alias("total_count")))
 
 
