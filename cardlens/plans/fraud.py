@@ -6,10 +6,10 @@ Beside ``card_txns.parquet`` and ``txn_messages.parquet`` the folder holds ``cha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import disputes, risk
+from cardlens.operators import backtest, disputes, risk
 from cardlens.operators.blocklist import merged_periods
 from cardlens.sources.session import use_utc, work_path
 from cardlens.sources.tables import overwrite_table, read_table
@@ -46,6 +46,14 @@ def chargeback_risk_model(spark: SparkSession, folder: str, as_of: str = "2025-0
     return risk.learn_and_score(*_tables(spark, folder, "card_txns", "chargebacks"), as_of, model_path or work_path(spark, "risk-model"))
 
 
+def rule_backtest(spark: SparkSession, folder: str, rules: dict[str, Column] | None = None) -> DataFrame:
+    """What screening rules would have caught among past transactions; by default four common ones."""
+    tx, chargebacks = _tables(spark, folder, "card_txns", "chargebacks")
+    rules = rules or {"large": F.col("amount") >= 200, "night": F.hour("txn_time") < 7, "abroad": F.col("country") != "US",
+                      "burst": F.col("recent") >= 2}
+    return backtest.rule_backtest(tx.select("txn_id", "cc_no", "txn_time", "amount", "country", "status"), chargebacks, rules)
+
+
 def blocklist_refresh(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Block reported cards, merge periods, and replace the blocklist that screening reads."""
     path = path or work_path(spark, "blocklist")
