@@ -9,8 +9,8 @@ while a query with a new checkpoint adds to what others have stored. A
 redelivered transaction is collapsed inside its batch and again on read.
 
 The approval query keeps one short row per transaction in the same way. Each
-batch then recounts the minutes it touched from these rows, reading only
-their hours, and writes absolute counts. A minute's transactions only grow in number,
+batch then recounts the minutes it touched from these rows and writes absolute
+counts. It opens the files of their days only, and of these reads the ones with their hours. A minute's transactions only grow in number,
 so its row with the highest total is the current one. Hour-to-date totals
 are computed on read. Restarts, replays and redeliveries never count twice.
 """
@@ -35,7 +35,6 @@ from cardlens.sources.tables import ensure_table, write_partitions
 from cardlens.streaming.compaction import compact_appended, read_appended
 
 BY_DAY = ["txn_date", "writer", "batch_id"]
-BY_HOUR = ["txn_date", "hour", "writer", "batch_id"]
 BY_BATCH = ["writer", "batch_id"]
 
 
@@ -107,7 +106,7 @@ def write_minute_batch(batch: DataFrame, batch_id: int, out: str, writer: str) -
     spark = batch.sparkSession
     batch = batch.distinct().persist()
     try:
-        write_partitions(_signed(batch, writer, batch_id), _flags(out), BY_HOUR)
+        write_partitions(_signed(batch, writer, batch_id), _flags(out), BY_DAY)
         hours = {r["txn_date"]: r["hours"] for r in
                  batch.groupBy("txn_date").agg(F.collect_set("hour").alias("hours")).collect()}
         if not hours:
@@ -134,7 +133,7 @@ def start_approval_stream(messages: DataFrame, out: str, checkpoint: str, trigge
     ``out`` gets two tables: ``transactions`` and ``minutes``. One query at a time may write to it.
     ``reject`` is the caller's own scoring rule, see ``parse_transactions``.
     """
-    ensure_table(messages.sparkSession, _flags(out), APPROVAL_FLAGS, BY_HOUR)
+    ensure_table(messages.sparkSession, _flags(out), APPROVAL_FLAGS, BY_DAY)
     ensure_table(messages.sparkSession, _minutes(out), MINUTE_COUNTS, BY_DAY)
     flags = parse_transactions(messages, reject=reject).where(~F.col("rejected")).select(
         "txn_id", clock_bucket("1 minute").alias("time"), (F.col("status") == APPROVED).alias("approved"), "txn_date", "hour")
