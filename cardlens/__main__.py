@@ -13,9 +13,12 @@
     python -m cardlens compact-stream   --table DIR --out DIR --cutoff 2025-02-01
     python -m cardlens blocklist        --tables DIR --blocklist DIR
     python -m cardlens reconcile        --tables DIR --out DIR
+    python -m cardlens upkeep           --tables DIR --out DIR --day 2025-02-01
+    python -m cardlens repair           --tables DIR --out DIR
 
 ``compact-stream`` takes the table of ``ingest`` and the output of ``approvals-stream``; both
 queries may go on meanwhile. ``blocklist`` replaces the list that ``screen`` reads for each batch.
+``upkeep`` adds the messages that arrived on one UTC day to the spending reports in ``--out``.
 
 ``--tables`` is a folder holding ``card_txns.parquet``; ``--source`` a folder
 of message files, or left out for Kafka:
@@ -29,6 +32,7 @@ of message files, or left out for Kafka:
 from __future__ import annotations
 
 import argparse
+from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import expr
@@ -37,11 +41,13 @@ from pyspark.sql.functions import expr
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="cardlens")
     p.add_argument("job", choices=["card-rollups", "merchant-day", "approval-metrics", "compact", "expire",
-                                   "ingest", "approvals-stream", "screen", "compact-stream", "blocklist", "reconcile"])
+                                   "ingest", "approvals-stream", "screen", "compact-stream", "blocklist", "reconcile",
+                                   "upkeep", "repair"])
     p.add_argument("--tables")
     p.add_argument("--out")
     p.add_argument("--cutoff")
     p.add_argument("--as-of")
+    p.add_argument("--day", type=date.fromisoformat)
     p.add_argument("--ttl", type=int, default=86_400)
     p.add_argument("--source")
     p.add_argument("--source-format", default="parquet")
@@ -91,6 +97,12 @@ def main(argv: list[str] | None = None) -> int:
     elif a.job == "reconcile":
         from cardlens.plans.fraud import chargeback_reconciliation
         chargeback_reconciliation(spark, a.tables, a.out)
+    elif a.job == "upkeep":
+        from cardlens.plans.upkeep import update_from_log
+        update_from_log(spark, a.tables, a.out, a.day)
+    elif a.job == "repair":
+        from cardlens.plans.refresh import repair_transactions
+        repair_transactions(spark, a.tables, a.out)
     else:
         from cardlens.sources.schemas import BLOCKLIST
         from cardlens.sources.versions import read_replaced

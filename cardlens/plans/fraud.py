@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import backtest, disputes, risk
 from cardlens.operators.blocklist import merged_periods
+from cardlens.operators.cases import fraud_cases
 from cardlens.sources.session import use_utc, work_path
 from cardlens.sources.tables import overwrite_table, read_table
 from cardlens.sources.versions import read_replaced, replace_table
@@ -54,6 +55,11 @@ def rule_backtest(spark: SparkSession, folder: str, rules: dict[str, Column] | N
     return backtest.rule_backtest(tx.select("txn_id", "cc_no", "txn_time", "amount", "country", "status"), chargebacks, rules)
 
 
+def fraud_case_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """One case per card and day from all alerts, the most suspicious first."""
+    return fraud_cases(*_tables(spark, folder, "card_txns", "blocklist"))
+
+
 def blocklist_refresh(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Block reported cards, merge periods, and replace the blocklist that screening reads."""
     path = path or work_path(spark, "blocklist")

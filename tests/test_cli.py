@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from cardlens.__main__ import main
+from cardlens.plans.upkeep import read_totals
 from cardlens.streaming.queries import read_minutes
 
 
@@ -18,6 +19,14 @@ def test_batch_jobs_write_their_tables(spark, sf0001):
     assert spark.read.parquet(out + "/minutes").count() > 0
 
 
+def test_upkeep_counts_a_day_and_repair_writes_a_new_table(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["upkeep", "--tables", sf0001, "--out", out + "/spending", "--day", "2025-02-01"]) == 0
+    assert {str(r["updated_on"]) for r in read_totals(spark, out + "/spending").collect()} == {"2025-02-01"}
+    assert main(["repair", "--tables", sf0001, "--out", out + "/repaired"]) == 0
+    assert spark.read.parquet(out + "/repaired").count() > 0
+
+
 def test_ingest_job_processes_available_messages(spark, sf0001):
     out = tempfile.mkdtemp(prefix="cli-")
     args = ["ingest", "--source", sf0001, "--glob", "txn_messages*.parquet", "--table", out + "/t",
