@@ -22,10 +22,10 @@ from cardlens.llm.packing import packed
 from cardlens.llm.personal_data import KINDS, excerpts, personal_data
 from cardlens.llm.personal_data import train as train_tagger
 from cardlens.llm.prefix_tree import prefix_tree, read_back
-from cardlens.llm.secrets import findings, scan_new
+from cardlens.llm.secrets import findings, update_ledger
 from cardlens.llm.sharding import shuffled_shards
 from cardlens.llm.token_counts import token_counts
-from cardlens.sources.session import cut_lineage
+from cardlens.sources.session import cut_lineage, work_path
 from cardlens.sources.tables import table_path
 
 #: Tokens that fit the context window of the model in training.
@@ -77,7 +77,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, digest and spans of the secrets in every document."""
     docs = read(spark, folder, "documents")
-    found = findings(docs, cut_lineage(scan_new(docs)))
+    found = findings(docs, update_ledger(docs, work_path(spark, "secret-ledger")))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
