@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.patterns import card_matches
@@ -21,6 +21,8 @@ from cardlens.functions.text import SEARCHABLE_FIELDS, holds_words
 from cardlens.operators.dedup import newest_unique, unique_transactions
 
 FRAUD_TAG = "Fraudulent"
+MINUTE_US = 60_000_000
+DAY_US = 24 * 60 * MINUTE_US
 
 
 def has_tag(tag: str, tags: str = "tags") -> Column:
@@ -181,9 +183,43 @@ def search_transactions(tx: DataFrame, conditions: Conditions) -> DataFrame:
     return search(tx, *conditions.resolve(tx))
 
 
-def transactions_page(tx: DataFrame, page: int = 0, size: int = 100) -> DataFrame:
-    """Page ``page`` (from 0) of transactions, newest first, then by id."""
+def _holding_ranks(tx: DataFrame, first: int, last: int) -> tuple[Column, int]:
+    """The times that hold the newest distinct rows from rank ``first`` (from 0) up to ``last``, and how many rows are newer.
+
+    Rows are counted by day, then by minute within the days found; only these counts are put in order. Rows
+    without a time count as the oldest.
+    """
+    within, newer, oldest = F.lit(True), 0, -(1 << 40)
+    for step in (DAY_US, MINUTE_US):
+        slot = F.coalesce(F.floor(F.unix_micros("txn_time") / F.lit(step)).cast("long"), F.lit(oldest))
+        counts = (unique_transactions(tx.where(within).select("txn_id", "txn_time")).groupBy(slot.alias("slot"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+        through = F.sum("n").over(Window.orderBy(F.desc("slot"))) + newer
+        found = (counts.withColumn("through", through).where((F.col("through") > first) & (F.col("through") - F.col("n") < last))
+                 .agg(F.min("slot").alias("low"), F.max("slot").alias("high"), F.min(F.col("through") - F.col("n")).alias("newer")).first())
+        if found["low"] is None:
+            return F.lit(False), first
+        newer, undated = found["newer"], F.col("txn_time").isNull()
+        if found["high"] == oldest:
+            return undated, newer
+        before = F.col("txn_time") < F.timestamp_micros(F.lit((found["high"] + 1) * step))
+        after = F.col("txn_time") >= F.timestamp_micros(F.lit(found["low"] * step))
+        within = before | undated if found["low"] == oldest else before & after
+    return within, newer
+
+
+def transactions_page(tx: DataFrame, page: int = 0, size: int = 100, near: int = 10_000) -> DataFrame:
+    """Page ``page`` (from 0) of transactions, newest first, then by id.
+
+    Pages within the ``near`` newest rows come from a top-k. Further ones are located by counts, and only the
+    minutes that hold the page are read in full and sorted.
+    """
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
-    newest = newest_unique(tx, (page + 1) * size)
-    return newest.orderBy(F.col("txn_time").desc(), F.col("txn_id")).offset(page * size).limit(size)
+    first, newer = page * size, 0
+    if first + size <= near:
+        rows = newest_unique(tx, first + size)
+    else:
+        within, newer = _holding_ranks(tx, first, first + size)
+        rows = unique_transactions(tx.where(within))
+    return rows.orderBy(F.col("txn_time").desc(), F.col("txn_id")).offset(first - newer).limit(size)

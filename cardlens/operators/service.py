@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.periods import clock_bucket
@@ -20,8 +20,13 @@ def stream_service_report(messages: DataFrame) -> DataFrame:
     valid = parse_transactions(messages).where(~F.col("rejected"))
     first = valid.groupBy("txn_id").agg(F.min(F.struct("arrival_time", "msg_offset", "txn_time")).alias("first")).select("first.*")
     delay = ((F.unix_millis("arrival_time") - F.unix_millis("txn_time")) / 1000.0).alias("delay")
-    delays = first.select(hour.alias("hour"), delay).groupBy("hour").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_delay"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay)").alias("p99_delay"),
-        F.max("delay").alias("max_delay"))
+    # Ranks come from running counts, so an hour's delays are never held in memory together.
+    counts = first.select(hour.alias("hour"), delay).groupBy("hour", "delay").agg(F.count("*").alias("n"))
+    by_hour = Window.partitionBy("hour")
+    ranked = counts.withColumn("through", F.sum("n").over(by_hour.orderBy("delay"))).withColumn("all", F.sum("n").over(by_hour))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("through") * 100 >= F.col("all") * percent, F.col("delay")))
+
+    delays = ranked.groupBy("hour").agg(percentile(50).alias("median_delay"), percentile(99).alias("p99_delay"), F.max("delay").alias("max_delay"))
     return arrivals.join(delays, "hour", "left")

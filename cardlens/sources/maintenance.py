@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.periods import moment_lit, parse_moment, time_bounds
-from cardlens.sources.tables import _check_not_reading
+from cardlens.sources.tables import _check_not_reading, with_bloom_filters
 
 
 def expire_rows(df: DataFrame, as_of, ttl_seconds: int = 86_400, time_col: str = "txn_time") -> DataFrame:
@@ -48,13 +48,14 @@ def compact_closed_days(df: DataFrame, cutoff, out: str, rows_per_file: int = 4_
     ``rows / rows_per_file`` partitions. Each partition covers a contiguous
     key range, so a day is written as a few large files, a big day is spread
     over several tasks, and rows inside each file are sorted by card and
-    time, which makes Parquet statistics selective for card look-ups.
+    time, which makes Parquet statistics selective for card look-ups. Bloom filters on the card
+    and the id let a look-up skip the row groups that do not hold them.
     """
     _check_not_reading(df, out)
     closed = closed_days(df, cutoff)
     rows = closed.count()
     parts = max(1, math.ceil(rows / rows_per_file))
     keys = ["txn_date", *cluster_by]
-    (closed.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-        .write.mode("errorifexists").partitionBy("txn_date").parquet(out))
+    (with_bloom_filters(closed.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).write, "cc_no", "txn_id")
+        .mode("errorifexists").partitionBy("txn_date").parquet(out))
     return out

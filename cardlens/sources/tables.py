@@ -12,7 +12,7 @@ import posixpath
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -96,6 +96,13 @@ def _check_not_reading(df: DataFrame, path: str) -> None:
             raise ValueError(f"refusing to overwrite {path}: the result reads from it")
 
 
+def with_bloom_filters(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
+    """Lets readers skip row groups that lack a looked-up value of these columns. Filters are sized by the values written."""
+    for column in columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    return writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace a table in full. An empty result leaves an empty table, not none."""
     _check_not_reading(df, path)
