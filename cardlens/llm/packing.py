@@ -8,14 +8,13 @@ the least room that still takes it, found in a segment tree over the room left.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from cardlens.llm.pieces import read_vocabulary, transducer
+from sentencepiece import SentencePieceProcessor
 
 LENGTH = 4096
 #: Tokens that a task packs at once, 32 MB of ids.
@@ -81,16 +80,15 @@ def packed(docs: DataFrame, model_file: str, length: int = LENGTH, padding: int
     tokens it begins. Null and empty texts have no tokens, so no segment. Null ids and repeated
     rows are packed like others. Other columns are ignored.
     """
-    vocabulary = read_vocabulary(model_file)
-    key = hashlib.sha256(repr(sorted(vocabulary.items())).encode()).hexdigest()
+    model = Path(model_file).read_bytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = transducer(key, vocabulary).encode
+        encode = SentencePieceProcessor(model_proto=model).encode
         pieces: list[tuple] = []
         waiting = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.frombuffer(encode(text.as_py() or ""), np.int32)
+                ids = np.array(encode(text.as_py() or ""), np.int32)
                 pieces += [(doc_id, at, ids[at:at + length]) for at in range(0, len(ids), length)]
                 waiting += len(ids)
                 if waiting >= group:
