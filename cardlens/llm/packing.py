@@ -8,6 +8,7 @@ the least room that still takes it, found in a segment tree over the room left.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from cardlens.llm.pieces import SPACE, Kept, read_vocabulary, split_words
+
 LENGTH = 4096
 #: Tokens that a task packs at once, 32 MB of ids.
 GROUP = 8 << 20
@@ -80,15 +83,20 @@ def packed(docs: DataFrame, model_file: str, length: int = LENGTH, padding: int
     tokens it begins. Null and empty texts have no tokens, so no segment. Null ids and repeated
     rows are packed like others. Other columns are ignored.
     """
+    read_vocabulary(model_file)  # raises for pieces that hold several words
     model = Path(model_file).read_bytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = SentencePieceProcessor(model_proto=model).encode
+        library = SentencePieceProcessor(model_proto=model)
+        space = [library.piece_to_id(SPACE)]
+        # No token holds parts of two words, so each word is encoded once and then looked up.
+        words = Kept(lambda word: array("i", library.encode(word) if word else space).tobytes())
         pieces: list[tuple] = []
         waiting = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array(encode(text.as_py() or ""), np.int32)
+                text = text.as_py()
+                ids = np.frombuffer(b"".join(map(words.__getitem__, split_words(text))) if text else b"", np.int32)
                 pieces += [(doc_id, at, ids[at:at + length]) for at in range(0, len(ids), length)]
                 waiting += len(ids)
                 if waiting >= group:

@@ -42,6 +42,13 @@ def read_vocabulary(model_file: str) -> dict[str, tuple[int, float]]:
     return pieces
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text that follows a space, each without the first space before it."""
+    text = text.replace(SPACE, " ")
+    words = text.split(" ")
+    return [u[1:] for u in _UNITS.findall(" " + text)] if "" in words else words
+
+
 class Transducer:
     """Counts and lists the tokens of texts for a vocabulary of scored pieces."""
 
@@ -50,8 +57,8 @@ class Transducer:
         self.pieces = {p: v for p, v in vocabulary.items() if not re.fullmatch("<0x..>", p)}
         self.growing = {p[:n] for p in self.pieces for n in range(len(p))}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.counts = _Kept(self._count)
-        self.ids = _Kept(self._ids)
+        self.counts = Kept(self._count)
+        self.ids = Kept(self._ids)
         self._reset()
 
     def _reset(self) -> None:
@@ -124,16 +131,9 @@ class Transducer:
             at -= len(token) or 1
         return array("i", reversed(out)).tobytes()
 
-    @staticmethod
-    def words(text: str) -> list[str]:
-        """The words of a text that follows a space, each without the first space before it."""
-        text = text.replace(SPACE, " ")
-        words = text.split(" ")
-        return [u[1:] for u in _UNITS.findall(" " + text)] if "" in words else words
-
     def count(self, text: str) -> int:
         """Tokens of a whole text; 0 for an empty one."""
-        return sum(map(self.counts.__getitem__, self.words(text))) if text else 0
+        return sum(map(self.counts.__getitem__, split_words(text))) if text else 0
 
     def count_words(self, text: str) -> int:
         """Tokens of whole words that start with the space before the first of them."""
@@ -141,7 +141,7 @@ class Transducer:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as 32-bit integers."""
-        return b"".join(map(self.ids.__getitem__, self.words(text))) if text else b""
+        return b"".join(map(self.ids.__getitem__, split_words(text))) if text else b""
 
     def chunk(self, text: str) -> tuple[str, int | None, str]:
         """The map of one chunk of a text: (head, tokens of the words between, tail).
@@ -170,7 +170,7 @@ def transducer(key: str, vocabulary: dict[str, tuple[int, float]]) -> Transducer
 _READY: dict[str, Transducer] = {}
 
 
-class _Kept(dict):
+class Kept(dict):
     """Results by word, emptied when there are KEPT_WORDS of them."""
 
     def __init__(self, make):
