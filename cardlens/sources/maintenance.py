@@ -40,12 +40,13 @@ def closed_days(df: DataFrame, cutoff, time_col: str = "txn_time") -> DataFrame:
     return df.where(F.col(time_col) < moment_lit(c)).withColumn("txn_date", F.to_date(F.col(time_col)))
 
 
-def compact_closed_days(df: DataFrame, cutoff, out: str, rows_per_file: int = 4_000_000,
+def compact_closed_days(df: DataFrame, cutoff, out: str, rows_per_file: int = 1_000_000,
                         cluster_by: tuple[str, ...] = ("cc_no", "txn_time", "txn_id")) -> str:
     """Rewrite the closed days before ``cutoff`` into a ``txn_date``-partitioned table.
 
     Rows are range-partitioned on (txn_date, cluster columns) into about
-    ``rows / rows_per_file`` partitions. Each partition covers a contiguous
+    ``rows / rows_per_file`` partitions, so what a task sorts and writes stops growing
+    there: about 150 MB of card transactions. Each partition covers a contiguous
     key range, so a day is written as a few large files, a big day is spread
     over several tasks, and rows inside each file are sorted by card and
     time, which makes Parquet statistics selective for card look-ups. Bloom filters on the card

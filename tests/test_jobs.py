@@ -65,6 +65,17 @@ def test_compaction_keeps_every_row_in_few_files(spark, sf001):
     assert max(per_day) <= 2
 
 
+def test_compaction_shares_a_large_day_among_tasks(spark):
+    out = tempfile.mkdtemp(prefix="compact-") + "/c"
+    tx = spark.range(2_200_000).select(
+        F.format_string("%06d", F.col("id") % 50_000).alias("cc_no"), F.col("id").cast("string").alias("txn_id"),
+        F.timestamp_seconds(F.lit(1_735_689_600) + F.col("id") % 86_400).alias("txn_time"))
+    maintenance.compact_closed_days(tx, "2025-02-01", out)
+    sizes = [r["count"] for r in spark.read.parquet(out).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 2_200_000
+    assert len(sizes) == 3 and max(sizes) < 1_000_000
+
+
 def test_large_batch_spreads_each_partition(spark):
     out = tempfile.mkdtemp(prefix="append-") + "/t"
     tx = txns(spark, [dict(txn_time=f"2025-01-0{1 + i % 2} 10:00:00", txn_id=f"t{i}") for i in range(40)])
