@@ -208,11 +208,39 @@ def _possible(one: str, two: str, percent: int) -> Column:
             & (F.least(size - alone, other - other_alone) * (100 + percent) >= least))
 
 
+def links_between(pairs: list[tuple[int, int]], sets: dict[int, np.ndarray], percent: int) -> list[bool]:
+    """Which of the pairs link their sets: they are similar, and no pairs before tie them together already.
+
+    These are fewer than the sets, however many of the pairs are similar, and lead to all that the similar pairs lead to.
+    """
+    parent = {number: number for number in sets}
+
+    def root(number: int) -> int:
+        while parent[number] != number:
+            parent[number] = number = parent[parent[number]]
+        return number
+
+    links = []
+    for a, b in pairs:
+        of_a, of_b = root(a), root(b)
+        similar = False
+        if of_a != of_b:
+            one, two = sorted((sets[a], sets[b]), key=len)
+            at = np.minimum(np.searchsorted(two, one), len(two) - 1)
+            common = int((two[at] == one).sum())
+            similar = common * 100 >= (len(one) + len(two) - common) * percent
+        if similar:
+            parent[of_a] = of_b
+        links.append(similar)
+    return links
+
+
 def linked(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set numbers whose sets are similar, compared in full.
+    """Pairs (a, b) of set numbers whose sets are similar, compared in full: enough to connect all that are.
 
     Sets are dealt into blocks, and a task compares the pairs between two of them. A set is therefore sent to as
     many tasks as there are blocks at most, however many pairs it is in, and no task holds more than two blocks.
+    It travels as a text, which takes less room than its shingles.
     """
     pairs = cut_lineage(pairs.distinct())
     named = pairs.select(F.col("a").alias("set")).distinct().unionByName(pairs.select(F.col("b").alias("set")).distinct())
@@ -223,20 +251,15 @@ def linked(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, width: int, perc
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for found in shingle_sets(batch["text"], width):
+            for row, found in enumerate(shingle_sets(batch["text"], width)):
                 number = set_number(found)
                 if number not in seen and wanted[number & (BUCKETS - 1)]:
                     seen.add(number)
-                    yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([found.view(np.int64)])], ["set", "shingles"])
+                    yield pa.RecordBatch.from_arrays([pa.array([number]), batch["text"].slice(row, 1)], ["set", "text"])
 
     def compare(cell: pa.Table, held: pa.Table) -> pa.Table:
-        sets = {number: row.values.to_numpy().view(np.uint64) for number, row in zip(held["set"].to_pylist(), held["shingles"])}
-        similar = []
-        for a, b in zip(cell["a"].to_pylist(), cell["b"].to_pylist()):
-            one, two = sorted((sets[a], sets[b]), key=len)
-            at = np.minimum(np.searchsorted(two, one), len(two) - 1)
-            common = int((two[at] == one).sum())
-            similar.append(common * 100 >= (len(one) + len(two) - common) * percent)
+        sets = dict(zip(held["set"].to_pylist(), shingle_sets(held["text"], width)))
+        similar = links_between(list(zip(cell["a"].to_pylist(), cell["b"].to_pylist())), sets, percent)
         return cell.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     def block(name: str) -> Column:
@@ -245,7 +268,7 @@ def linked(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, width: int, perc
     cells = pairs.withColumn("cell", block("a") * blocks + block("b"))
     places = cells.select(F.col("a").alias("set"), F.col("cell").alias("place")).distinct().unionByName(
         cells.select(F.col("b").alias("set"), F.col("cell").alias("place")).distinct()).distinct()
-    sets = docs.select("text").mapInArrow(gather, "set long, shingles array<long>").dropDuplicates(["set"]).join(places, "set")
+    sets = docs.select("text").mapInArrow(gather, "set long, text string").dropDuplicates(["set"]).join(places, "set")
     return cut_lineage(cells.groupBy("cell").cogroup(sets.groupBy("place")).applyInArrow(compare, "a long, b long"))
 
 

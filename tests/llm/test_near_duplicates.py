@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from cardlens.llm.jaccard_join import near_duplicates
+from cardlens.llm.jaccard_join import linked, near_duplicates, numbered_sets
 from tests.llm.texts import ODD, documents, words
 
 
@@ -87,3 +87,18 @@ def test_one_shared_shingle_links_small_sets(spark):
     docs = documents(spark, [(1, "a b c d e"), (2, "a b c d e f"), (3, "v w x y z"), (4, "t u v w x y z")])
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, percent=50).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, percent=33).collect()} == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
+def test_links_of_a_large_group_grow_with_its_texts(spark):
+    """60 texts that are all similar have 1,770 pairs; fewer links connect them."""
+    text = words(random.Random(7), 200)
+    docs = documents(spark, [(i, " ".join(text[:100 + i] + ["changed"] + text[101 + i:])) for i in range(60)])
+    sets, _ = numbered_sets(docs)
+    pairs = sets.selectExpr("set AS a").join(sets.selectExpr("set AS b")).where("a < b")
+    links = [tuple(r) for r in linked(docs, pairs, sets.select("set", "size"), 5, 75).collect()]
+    # Each of the 64 meetings of two blocks gives fewer links than it has texts.
+    assert len(links) < 16 * 60
+    reached = {links[0][0]}
+    for _ in range(60):
+        reached |= {n for link in links if reached & set(link) for n in link}
+    assert len(reached) == 60
