@@ -22,8 +22,6 @@ WINDOW = 10
 #: Windows that are broadcast at once, about 10 MB; more are joined in several blocks.
 BLOCK = 50_000
 _WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
-#: The same words in a text whose capitals are still there.
-_ANY_CASE = r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)"
 
 
 def words(text: str | Column) -> Column:
@@ -57,6 +55,31 @@ def rarest_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .select("words", F.col("first.word").alias("rare"), F.col("first.at").alias("at")))
 
 
+def _passages(docs: DataFrame, wanted: DataFrame, block: int = BLOCK, ends: bool = False) -> DataFrame:
+    """doc_id, begin and words of every place where a document holds a wanted window.
+
+    With ``ends``, each document also has a row without words that begins after its last word.
+    """
+    anchors = rarest_words(docs, wanted)
+    found = words("text")
+    if ends:
+        # No word is empty, so this one stands for the end only.
+        nothing = F.array().cast("array<string>")
+        anchors = anchors.unionByName(docs.sparkSession.range(1).select(
+            nothing.alias("words"), F.lit("").alias("rare"), F.lit(0).alias("at")))
+        found = F.array_append(found, F.lit(""))
+    anchors = cut_lineage(anchors)
+    text = docs.select("doc_id", found.alias("all")).select("doc_id", "all", F.posexplode("all").alias("place", "word"))
+    begin = F.col("place") - F.col("at")
+    here = ((F.col("word") == F.col("rare")) & (begin >= 0) & (begin + F.size("words") <= F.size("all"))
+            & (F.slice("all", F.greatest(begin, F.lit(0)) + 1, F.size("words")) == F.col("words")))
+    blocks = max(1, -(-anchors.count() // block))
+    parts = [anchors if blocks == 1 else anchors.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == i)
+             for i in range(blocks)]
+    return cut_lineage(reduce(DataFrame.unionAll, (
+        text.join(F.broadcast(part), here).select("doc_id", begin.alias("begin"), "words") for part in parts)))
+
+
 def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW, block: int = BLOCK) -> DataFrame:
     """One row per document with a benchmark passage: doc_id, n_hit and item_ids.
 
@@ -66,18 +89,11 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW, block:
     share a doc_id count as one document. Other columns are ignored.
     """
     wanted = cut_lineage(windows(items, width))
-    anchors = cut_lineage(rarest_words(docs, wanted))
-    text = docs.select("doc_id", words("text").alias("all")).select("doc_id", "all", F.posexplode("all").alias("place", "word"))
-    begin = F.col("place") - F.col("at")
-    here = ((F.col("word") == F.col("rare")) & (begin >= 0) & (begin + F.size("words") <= F.size("all"))
-            & (F.slice("all", F.greatest(begin, F.lit(0)) + 1, F.size("words")) == F.col("words")))
-    blocks = max(1, -(-anchors.count() // block))
-    parts = [anchors if blocks == 1 else anchors.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == i)
-             for i in range(blocks)]
-    found = reduce(DataFrame.unionAll, (
-        text.join(F.broadcast(part), here).select("doc_id", begin.alias("begin"), "words") for part in parts))
-    found = cut_lineage(found)
+    return _hits(_passages(docs, wanted, block), wanted)
 
+
+def _hits(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id, n_hit and item_ids of the documents with passages."""
     reached = Window.partitionBy("doc_id").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("begin") + F.size("words")
     hit = (found.select("doc_id", "begin", end.alias("end"))
@@ -90,8 +106,10 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW, block:
 
 def with_contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
     """doc_id, n_words, n_hit and item_ids of every document; see ``contamination``."""
-    found = contamination(docs, items, width).withColumnRenamed("doc_id", "of")
-    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
+    wanted = cut_lineage(windows(items, width))
+    places = _passages(docs, wanted, ends=True)
+    found = _hits(places.where(F.size("words") > 0), wanted).withColumnRenamed("doc_id", "of")
+    counted = places.where(F.size("words") == 0).select("doc_id", F.col("begin").cast("long").alias("n_words"))
     return counted.join(found, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))

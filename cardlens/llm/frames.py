@@ -19,7 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def ascii_lower(text: Column) -> Column:
     """``A``-``Z`` as ``a``-``z``; every other character stays."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Much faster where it does the same: in a text of ASCII characters only.
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def numbered(df: DataFrame, name: str = "row") -> DataFrame:

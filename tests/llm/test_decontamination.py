@@ -62,3 +62,12 @@ def test_odd_rows(spark):
     assert got(with_contamination(documents(spark, rows), bench)) == brute_force(rows, [(1, "Two words")])
     assert got(with_contamination(documents(spark, []), bench)) == []
     assert {r["n_hit"] for r in with_contamination(documents(spark, rows), bench.limit(0)).collect()} == {0}
+
+
+def test_words_are_counted_with_the_search(spark):
+    """The stored search tells how long each text is, so no text is split again for it."""
+    docs = documents(spark, [(1, "One two, three"), (1, "One two, three"), (2, None), (None, "Été A1")])
+    bench = documents(spark, [(1, "two three")]).withColumnRenamed("doc_id", "item_id")
+    counted = with_contamination(docs, bench)
+    assert "regexp" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(((r["doc_id"], r["n_words"]) for r in counted.collect()), key=repr) == [(1, 3), (1, 3), (2, 0), (None, 2)]
