@@ -34,9 +34,10 @@ def added(parts: DataFrame) -> np.ndarray:
         return total
 
     group = F.floor(F.monotonically_increasing_id() / F.lit(1 << 33) / _MERGED)
-    parts = parts.select("block", "counts", group.alias("of"))
+    parts = parts.select("block", "counts", group.alias("of")).repartition("block")
     parts = parts.groupBy("block", "of").applyInArrow(add("u1"), "block int, counts binary")
-    rows = parts.groupBy("block").applyInArrow(add("<i8"), "block int, counts binary").orderBy("block").collect()
+    rows = parts.groupBy("block").applyInArrow(add("<i8"), "block int, counts binary").collect()
+    rows.sort(key=lambda r: r["block"])
     return np.concatenate([np.frombuffer(r["counts"], "<i8") for r in rows]) if rows else np.zeros(BUCKETS, np.int64)
 
 

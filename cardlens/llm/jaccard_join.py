@@ -243,9 +243,9 @@ def linked(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, width: int, perc
     It travels as a text, which takes less room than its shingles.
     """
     pairs = cut_lineage(pairs.distinct())
-    named = pairs.select(F.col("a").alias("set")).distinct().unionByName(pairs.select(F.col("b").alias("set")).distinct())
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set"))
     wanted = value_counts(named) > 0
-    total = named.join(sizes, "set").agg(F.sum("size")).first()[0] or 0
+    total = sizes.join(named, "set", "left_semi").agg(F.sum("size")).first()[0] or 0
     blocks = max(LEAST_BLOCKS, -(-total // BLOCK))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -336,8 +336,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     """
     members, counts = numbered_sets(docs, width)
     lists = shared_lists(docs, counts, width, percent)
-    maps = members.groupBy("set").agg(F.first("bits").alias("bits"))
-    sizes = members.select("set", "size").distinct()
+    distinct = cut_lineage(members.groupBy("set").agg(F.first("size").alias("size"), F.first("bits").alias("bits")))
+    maps, sizes = distinct.select("set", "bits"), distinct.select("set", "size")
     labels = None
     # One set of each list stands for the others, then another that most of them are linked to by now.
     for turn in range(STAR_TURNS):
