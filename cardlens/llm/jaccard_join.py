@@ -6,10 +6,10 @@ size-aware. A large set enters the inverted lists of those first shingles. A
 small set enumerates the pairs among them instead, as far as that costs less than
 reading the lists: a pair of shingles is shared by far fewer sets than one.
 
-Equal sets count as one. A list's sets are first compared with one set of the
-list only, and what is linked then need not be compared again. The other pairs of a
-list follow, so no link between different sets is lost. Bit maps of the sets rule out
-most of the pairs that are not similar before the sets themselves are compared.
+Equal sets count as one. The pairs of a short list are written out, and bit maps of the sets
+rule out most of those that are not similar before the sets themselves are compared. A long
+list has too many pairs for that. Its sets are sent together to the tasks that compare them, and
+only the links that connect them are returned. No link between different sets is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.bucket_table import BUCKETS, added, bucket, table_parts, value_counts
@@ -34,18 +34,19 @@ WIDTH = 5
 PERCENT = 75
 #: Largest set that may enumerate pairs: it has at most 66.
 SMALL = 40
-#: Rounds in which a list's sets are compared with one of them, before all other pairs.
-STAR_TURNS = 2
+#: Sets of a list whose pairs are written out. A longer list's sets are compared where they meet.
+SHORT = 16
 #: Buckets in which shingles are counted. More of them tell rare shingles apart in larger corpora.
 COUNTED = 1 << 21
-#: Lists that an entry remembers, so that a pair is not found again in each list that its sets share.
-EARLIER = 8
 #: Shingles in a block of sets that are compared with another block, on average: 16 MB. There are at least LEAST_BLOCKS.
 BLOCK = 1 << 21
 LEAST_BLOCKS = 8
+#: Shingles from which the sets of long lists are dealt into more than one block, so that several tasks compare them.
+SPLIT = 1 << 17
 #: 64-bit words of a set's bit map.
 MAP = 16
 _LISTS = "key long, set long, size int, room int"
+_MET = "a long, b long, list long, size int"
 _BITS = "struct<" + ",".join(f"b{i}:bigint" for i in range(MAP)) + ">"
 
 
@@ -140,7 +141,11 @@ def numbered_sets(docs: DataFrame, width: int = WIDTH) -> tuple[DataFrame, np.nd
 
 
 def shared_lists(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The inverted lists that hold two sets or more: key, set, size and room, with the list's first set."""
+    """What the inverted lists bring together: pairs (a, b) of the sets of short ones, and the sets of long ones.
+
+    A long list's set is in ``a`` and has a size; ``list`` is the list's smallest set. Lists of much the same sets mostly
+    share it and so become one.
+    """
     small = small_sets(counts, percent)
     order = counts.astype(np.int32 if counts.max(initial=0) < 1 << 31 else np.int64)
 
@@ -165,47 +170,76 @@ def shared_lists(docs: DataFrame, counts: np.ndarray, width: int, percent: int)
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["key", "set", "size", "room"])
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Drops repeated entries and lists of one set. Holds one row between batches."""
-        last: np.ndarray | None = None
-        in_list = False
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Holds the last rows of a list between batches, however long it is."""
+        held, place_held, first_held = np.zeros((0, 4), np.int64), 0, 0
         for batch in batches:
+            if not len(batch):
+                continue
             rows = np.stack([batch[c].to_numpy().astype(np.int64) for c in ("key", "set", "size", "room")], axis=1)
-            rows = rows if last is None else np.concatenate((last, rows))
+            rows = np.concatenate((held, rows))
             fresh = np.ones(len(rows), bool)
             fresh[1:] = (rows[1:, :2] != rows[:-1, :2]).any(axis=1)
             rows = rows[fresh]
-            same = rows[1:, 0] == rows[:-1, 0]
-            keep = np.append(in_list, same) | np.append(same, False)
-            last, in_list = rows[-1:], bool(keep[-1])
-            if keep[:-1].any():
-                yield _listed(rows[:-1][keep[:-1]])
-        if in_list:
-            yield _listed(last)
+            begins = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))
+            lengths = np.diff(np.append(begins, len(rows)))
+            place, first = np.arange(len(rows)) - np.repeat(begins, lengths), np.repeat(rows[begins, 1], lengths)
+            if len(held):
+                place[:lengths[0]] += place_held
+                first[:lengths[0]] = first_held
+            new = np.arange(len(rows)) >= len(held)
+            yield from _met(rows, place, first, new, percent)
+            at = max(begins[-1], len(rows) - SHORT)
+            held, place_held, first_held = rows[at:], place[at], first[at]
 
     entries = docs.select("text").mapInArrow(enter, _LISTS)
-    return cut_lineage(entries.repartition("key").sortWithinPartitions("key", "set").mapInArrow(shared, _LISTS))
-
-
-def _listed(rows: np.ndarray) -> pa.RecordBatch:
-    types = (np.int64, np.int64, np.int32, np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(rows[:, i].astype(t)) for i, t in enumerate(types)],
-                                      ["key", "set", "size", "room"])
-
-
-def _possible(one: str, two: str, percent: int) -> Column:
-    """Whether two sets of a list can be similar.
-
-    If the list is the first that they share, they have no more in common than the room that is left
-    in each. Nor do they share what has a bit in one map only.
-    """
-    size, other = F.col(f"{one}size"), F.col(f"{two}size")
-    maps = [(F.col(f"{one}bits.b{i}"), F.col(f"{two}bits.b{i}")) for i in range(MAP)]
-    alone = reduce(add, (F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in maps))
-    other_alone = reduce(add, (F.bit_count(b.bitwiseAND(F.bitwise_not(a))) for a, b in maps))
-    least = (size + other) * percent
-    return ((F.least(f"{one}room", f"{two}room") * (100 + percent) >= least)
-            & (F.least(size - alone, other - other_alone) * (100 + percent) >= least))
+    return cut_lineage(entries.repartition("key").sortWithinPartitions("key", "set").mapInArrow(meet, _MET))
+
+
+def _met(rows: np.ndarray, place: np.ndarray, first: np.ndarray, new: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of the new rows with those before them in a short list, and the new rows of long lists."""
+    _, sets, sizes, rooms = rows.T
+    for back in range(1, SHORT):
+        at = np.flatnonzero(new & (place >= back) & (place < SHORT))
+        if not len(at):
+            break
+        # If the list is the first that two sets share, they have no more in common than the room that is left in each.
+        at = at[np.minimum(rooms[at], rooms[at - back]) * (100 + percent) >= (sizes[at] + sizes[at - back]) * percent]
+        if len(at):
+            yield _meetings(sets[at - back], sets[at], None, None)
+    at = np.flatnonzero(new & (place >= SHORT))
+    if len(at):
+        # Where a list turns out to be long, its sets so far follow.
+        turns = at[place[at] == SHORT]
+        at = np.concatenate((at, (turns[:, None] - np.arange(1, SHORT + 1)).ravel()))
+        yield _meetings(sets[at], None, first[at], sizes[at])
+
+
+def _meetings(a: np.ndarray, b: np.ndarray | None, lists: np.ndarray | None, sizes: np.ndarray | None) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(len(a), kind) if c is None else pa.array(c).cast(kind) for c, kind in zip((a, b, lists, sizes), kinds)],
+        ["a", "b", "list", "size"])
+
+
+def possible(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can be similar: sets do not share what has a bit in one map only."""
+    one, two = (maps.select(F.col("set").alias(n), F.col("size").alias(f"{n}_size"), F.col("bits").alias(f"{n}_bits"))
+                for n in "ab")
+    bits = [(F.col(f"a_bits.b{i}"), F.col(f"b_bits.b{i}")) for i in range(MAP)]
+    alone = reduce(add, (F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in bits))
+    other_alone = reduce(add, (F.bit_count(b.bitwiseAND(F.bitwise_not(a))) for a, b in bits))
+    common = F.least(F.col("a_size") - alone, F.col("b_size") - other_alone)
+    return pairs.join(one, "a").join(two, "b").where(
+        common * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent).select("a", "b")
+
+
+def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two sets in ascending order share ``percent`` hundredths of their union."""
+    one, two = sorted((one, two), key=len)
+    at = np.minimum(np.searchsorted(two, one), len(two) - 1)
+    common = int((two[at] == one).sum())
+    return common * 100 >= (len(one) + len(two) - common) * percent
 
 
 def links_between(pairs: list[tuple[int, int]], sets: dict[int, np.ndarray], percent: int) -> list[bool]:
@@ -223,18 +257,53 @@ def links_between(pairs: list[tuple[int, int]], sets: dict[int, np.ndarray], per
     links = []
     for a, b in pairs:
         of_a, of_b = root(a), root(b)
-        similar = False
-        if of_a != of_b:
-            one, two = sorted((sets[a], sets[b]), key=len)
-            at = np.minimum(np.searchsorted(two, one), len(two) - 1)
-            common = int((two[at] == one).sum())
-            similar = common * 100 >= (len(one) + len(two) - common) * percent
-        if similar:
+        links.append(of_a != of_b and similar(sets[a], sets[b], percent))
+        if links[-1]:
             parent[of_a] = of_b
-        links.append(similar)
     return links
 
 
+def links_among(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Positions of sets whose links lead to all that the similar pairs lead to.
+
+    Of two blocks, each set of one is compared with those of the other; of a single one, all sets are. Bit maps
+    tell which can be similar. The likeliest come first, as what is tied together already is left out.
+    """
+    sizes = np.array([len(found) for found in sets])
+    maps = np.stack([bit_map(found) for found in sets]).view(np.uint64)
+    hidden = sizes - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
+    group, links = np.arange(len(sets)), []
+    two = blocks.min() != blocks.max()
+    theirs = np.flatnonzero(blocks == blocks.max())
+    for i in np.flatnonzero(blocks == blocks.min()).tolist():
+        others = theirs if two else theirs[:i]
+        others = others[group[others] != group[i]]
+        common = np.minimum(hidden[i], hidden[others]) + np.bitwise_count(maps[others] & maps[i]).sum(axis=1, dtype=np.int64)
+        spare = common * (100 + percent) - (sizes[others] + sizes[i]) * percent
+        others = others[np.argsort(-spare, kind="stable")[:int((spare >= 0).sum())]]
+        while len(others):
+            j, others = int(others[0]), others[1:]
+            if similar(sets[i], sets[j], percent):
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+                others = others[group[others] != group[i]]
+    return links
+
+
+def _texts(docs: DataFrame, wanted: np.ndarray, width: int) -> DataFrame:
+    """set and text, once each, of the sets in the wanted buckets."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for row, found in enumerate(shingle_sets(batch["text"], width)):
+                number = set_number(found)
+                if number not in seen and wanted[number & (BUCKETS - 1)]:
+                    seen.add(number)
+                    yield pa.RecordBatch.from_arrays([pa.array([number]), batch["text"].slice(row, 1)], ["set", "text"])
+
+    return docs.select("text").mapInArrow(gather, "set long, text string").dropDuplicates(["set"])
+
+
 def linked(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of set numbers whose sets are similar, compared in full: enough to connect all that are.
 
@@ -248,19 +317,10 @@ def linked(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, width: int, perc
     total = sizes.join(named, "set", "left_semi").agg(F.sum("size")).first()[0] or 0
     blocks = max(LEAST_BLOCKS, -(-total // BLOCK))
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for row, found in enumerate(shingle_sets(batch["text"], width)):
-                number = set_number(found)
-                if number not in seen and wanted[number & (BUCKETS - 1)]:
-                    seen.add(number)
-                    yield pa.RecordBatch.from_arrays([pa.array([number]), batch["text"].slice(row, 1)], ["set", "text"])
-
     def compare(cell: pa.Table, held: pa.Table) -> pa.Table:
         sets = dict(zip(held["set"].to_pylist(), shingle_sets(held["text"], width)))
-        similar = links_between(list(zip(cell["a"].to_pylist(), cell["b"].to_pylist())), sets, percent)
-        return cell.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        links = links_between(list(zip(cell["a"].to_pylist(), cell["b"].to_pylist())), sets, percent)
+        return cell.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
     def block(name: str) -> Column:
         return F.pmod(F.xxhash64(name), F.lit(blocks))
@@ -268,61 +328,32 @@ def linked(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, width: int, perc
     cells = pairs.withColumn("cell", block("a") * blocks + block("b"))
     places = cells.select(F.col("a").alias("set"), F.col("cell").alias("place")).distinct().unionByName(
         cells.select(F.col("b").alias("set"), F.col("cell").alias("place")).distinct()).distinct()
-    sets = docs.select("text").mapInArrow(gather, "set long, text string").dropDuplicates(["set"]).join(places, "set")
+    sets = _texts(docs, wanted, width).join(places, "set")
     return cut_lineage(cells.groupBy("cell").cogroup(sets.groupBy("place")).applyInArrow(compare, "a long, b long"))
 
 
-def _named(lists: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """The lists whose sets are not all linked yet, with each set's component and the list's main one."""
-    if labels is None:
-        return lists.withColumn("component", F.col("set")).withColumn("main", F.lit(None).cast("long"))
-    named = (lists.join(labels.withColumnRenamed("node", "set"), "set", "left")
-             .withColumn("component", F.coalesce("component", "set")))
-    # The smallest number is likely that of the largest component.
-    torn = named.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("most"))
-    return cut_lineage(named.join(torn.where("main != most").drop("most"), "key"))
-
-
-def _against_one(named: DataFrame, maps: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs of each set with one of its list: one of the main component, if there is any."""
-    entry = F.struct("set", "size", "room")
-    picked = F.xxhash64(F.lit(turn), "set")
-    inside = F.coalesce(F.col("component") == F.col("main"), F.lit(True))
-    ones = named.where(inside).groupBy("key").agg(F.min(F.struct(picked.alias("luck"), entry.alias("one")))["one"].alias("one"))
-    outside = named.where(~inside | F.col("main").isNull())
-    pairs = (outside.join(ones, "key").where(F.col("set") != F.col("one.set"))
-             .groupBy("set", "size", F.col("one.set").alias("other_set"), F.col("one.size").alias("other_size"))
-             .agg(F.max(F.least("room", "one.room")).alias("room")).withColumn("other_room", F.col("room")))
-    return _pairs_of(pairs.join(maps, "set").join(_other(maps), "other_set").where(_possible("", "other_", percent)))
-
+def linked_in_lists(docs: DataFrame, lists: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of set numbers that connect all similar sets of each list (list, set, size).
 
-def _apart(named: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a list's sets that are in different components and can be similar.
-
-    Two sets that share many lists would be paired in each. Every entry therefore knows the lists that its set entered just
-    before, and a pair that also met in one of those is left to it.
+    A list's sets are dealt into blocks, and a task compares two of them. No pairs are sent, and no task
+    holds more than two blocks.
     """
-    order = Window.partitionBy("set").orderBy(F.desc("room"), "key").rowsBetween(-EARLIER, -1)
-    named = named.withColumn("earlier", F.collect_list("key").over(order)).join(maps, "set")
-    once = (F.col("other_component") == F.col("main")) | (F.col("set") < F.col("other_set"))
-    return _pairs_of(named.where("component != main").join(_other(named), "key").where(
-        (F.col("component") != F.col("other_component")) & once & _possible("", "other_", percent)
-        & ~F.arrays_overlap("earlier", "other_earlier")))
-
-
-def _other(df: DataFrame) -> DataFrame:
-    return df.select(*(F.col(c).alias(c if c == "key" else f"other_{c}") for c in df.columns))
-
-
-def _pairs_of(df: DataFrame) -> DataFrame:
-    return df.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"))
+    lists = cut_lineage(lists.distinct())
+    blocks = F.greatest(F.ceil(F.sum("size") / BLOCK), F.least(F.ceil(F.sum("size") / SPLIT), F.lit(LEAST_BLOCKS)))
+    dealt = lists.join(lists.groupBy("list").agg(blocks.alias("blocks")), "list").withColumn(
+        "block", F.pmod(F.xxhash64("set"), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    places = dealt.select("list", "set", "block", other).select(
+        "list", "set", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
 
+    def compare(held: pa.Table) -> pa.Table:
+        numbers = held["set"].to_numpy()
+        found = links_among(list(shingle_sets(held["text"], width)), held["block"].to_numpy(), percent)
+        links = np.array(found, int).reshape(-1, 2)
+        return pa.table({"a": numbers[links[:, 0]], "b": numbers[links[:, 1]]})
 
-def _joined_labels(links: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Components of the links and of what was linked before."""
-    if labels is not None:
-        links = links.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    return cut_lineage(components(links))
+    sets = _texts(docs, value_counts(lists.select("set")) > 0, width).join(places, "set")
+    return cut_lineage(sets.groupBy("list", "one", "two").applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -335,19 +366,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     never the smallest. Other columns are ignored.
     """
     members, counts = numbered_sets(docs, width)
-    lists = shared_lists(docs, counts, width, percent)
+    met = shared_lists(docs, counts, width, percent)
     distinct = cut_lineage(members.groupBy("set").agg(F.first("size").alias("size"), F.first("bits").alias("bits")))
-    maps, sizes = distinct.select("set", "bits"), distinct.select("set", "size")
-    labels = None
-    # One set of each list stands for the others, then another that most of them are linked to by now.
-    for turn in range(STAR_TURNS):
-        named = _named(lists, labels)
-        stars = _against_one(named, maps, turn, percent)
-        labels = _joined_labels(linked(docs, stars, sizes, width, percent), labels)
-        # What is linked stays linked, so the next turn needs these lists only.
-        lists = named.select("key", "set", "size", "room")
-    more = linked(docs, _apart(_named(lists, labels), maps, percent), sizes, width, percent)
-    labels = _joined_labels(more, labels)
+    pairs = possible(met.where("list IS NULL").select("a", "b").distinct(), distinct, percent)
+    links = linked(docs, pairs, distinct.select("set", "size"), width, percent)
+    lists = met.where("list IS NOT NULL").select("list", F.col("a").alias("set"), "size")
+    labels = components(links.unionByName(linked_in_lists(docs, lists, width, percent)))
 
     members = members.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.when(F.col("size") > 0, F.coalesce("component", "set")))

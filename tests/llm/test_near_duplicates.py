@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from cardlens.llm import jaccard_join
 from cardlens.llm.jaccard_join import linked, near_duplicates, numbered_sets
 from tests.llm.texts import ODD, documents, words
 
@@ -102,3 +103,41 @@ def test_links_of_a_large_group_grow_with_its_texts(spark):
     for _ in range(60):
         reached |= {n for link in links if reached & set(link) for n in link}
     assert len(reached) == 60
+
+
+def versions(count: int) -> list[tuple]:
+    """Versions of one text, about as many similar to each other as not."""
+    rng = random.Random(3)
+    text, rows = words(rng, 150), []
+    for i in range(count):
+        copy = list(text)
+        for at in rng.sample(range(150), rng.choice((2, 3, 4))):
+            copy[at] = f"new{rng.randrange(9)}"
+        rows.append((i, " ".join(copy)))
+    return rows
+
+
+def test_pairs_written_out_grow_with_the_texts(spark, monkeypatch):
+    """120 versions of a text have 7,140 pairs, many of them just not similar."""
+    written = []
+
+    def counted(docs, pairs, *rest):
+        written.append(pairs.distinct().count())
+        return linked(docs, pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "linked", counted)
+    rows = versions(120)
+    assert got(near_duplicates(documents(spark, rows))) == sorted(brute_force(rows), key=repr)
+    assert sum(written) < 4 * len(rows)
+
+
+def test_long_lists_over_many_batches_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SPLIT", 3000)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        rows = versions(60) + [(100 + i, text) for i, text in versions(20)]
+        assert got(near_duplicates(documents(spark, rows))) == sorted(brute_force(rows), key=repr)
+    finally:
+        spark.conf.set(size, before)
