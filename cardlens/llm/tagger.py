@@ -85,11 +85,51 @@ class Tagger:
             seen[t, :, :size], seen[-1 - t, :, size:-1] = given[:, 0, :size], given[:, 1, :size]
         return self.out @ seen, seen
 
+    def _scores(self, chars: np.ndarray) -> np.ndarray:
+        """Scores of the tags like those of ``_read``, without the states.
+
+        This is for reading many windows: each step takes both directions of all groups through the same few
+        operations, on arrays that the next step uses again.
+        """
+        steps, groups, lanes = chars.shape
+        size = self.gates.shape[1] // 4
+        # A sigmoid is (tanh(x / 2) + 1) / 2. Its last half is left out: states are kept doubled, and their weights halved.
+        gates, out = self.gates.astype(np.float32)[:, None], self.out.astype(np.float32)
+        gates[:, :, :3 * size] *= 0.5
+        gates[..., :size] *= 0.5
+        parts = 0.5 * np.stack([out[:, :size], out[:, size:-1]])[:, None]
+        letters = np.ascontiguousarray(self.letters.T, np.float32)
+        both = np.stack([chars, chars[::-1]], axis=1).astype(np.intp)
+        given = np.ones((gates.shape[3], 2, groups, lanes), np.float32)
+        given[:size] = 0
+        found = np.empty((4 * size, 2, groups, lanes), np.float32)
+        into, keep, show, new = np.split(found, 4)
+        memory, bent = np.zeros_like(new), np.empty_like(new)
+        scores = np.empty((steps, groups, len(out), lanes), np.float32)
+        scores[:] = out[:, -1:]
+        added = np.empty((2, *scores.shape[1:]), np.float32)
+        given_by_group, found_by_group = given.transpose(1, 2, 0, 3), found.transpose(1, 2, 0, 3)
+        for t in range(steps):
+            letters.take(both[t], axis=1, out=given[size:-1], mode="clip")
+            np.matmul(gates, given_by_group, out=found_by_group)
+            np.tanh(found, out=found)
+            found[:3 * size] += 1
+            new *= into
+            memory *= keep
+            memory += new
+            memory *= 0.5
+            np.tanh(memory, out=bent)
+            np.multiply(show, bent, out=given[:size])
+            np.matmul(parts, given_by_group[:, :, :size], out=added)
+            scores[t] += added[0]
+            scores[-1 - t] += added[1]
+        return scores
+
     def tags(self, chars: np.ndarray) -> np.ndarray:
         """The best sequence of tags for ``chars`` (step, window)."""
         steps, count = chars.shape
         padded = np.pad(chars, ((0, 0), (0, -count % LANES)), constant_values=10)
-        scores = self._read(padded.reshape(steps, -1, LANES))[0]
+        scores = self._scores(padded.reshape(steps, -1, LANES))
         found = np.zeros(chars.shape, np.int8)
         open_ = np.flatnonzero(self._pays((scores[:, :, 1:].max(axis=2) - scores[:, :, 0]).reshape(steps, -1)[:, :count]))
         if not len(open_):

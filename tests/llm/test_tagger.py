@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
 
-from cardlens.llm.tagger import Tagger, fit, folded
+from cardlens.llm.tagger import LANES, Tagger, fit, folded
 
 
 def small() -> tuple[Tagger, np.ndarray, np.ndarray]:
@@ -44,6 +45,22 @@ def test_the_best_of_all_sequences_is_found():
         assert np.isclose(score(list(found)), max(score(list(t)) for t in product(range(3), repeat=5)))
 
 
+def test_reading_many_windows_gives_the_plain_scores_in_little_memory():
+    rng = np.random.default_rng(4)
+    model = Tagger.fresh(9, rng)
+    model.out[:, -1] = rng.normal(0, 1, 9)
+    chars = rng.integers(0, 129, (60, 3, 40)).astype(np.int32)
+    assert np.allclose(model._scores(chars), model._read(chars)[0], atol=1e-5)
+
+    model.out[0, -1] = 50  # All is plain text, so nothing has to be decoded.
+    chars = np.full((256, 4 * LANES), ord("a"), np.int32)
+    tracemalloc.start()
+    model.tags(chars)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90 * chars.size
+
+
 def test_learns_what_only_context_tells():
     rng = np.random.default_rng(3)
     texts = ["".join(rng.choice(list("abc( 12"), 30)) for _ in range(400)]
