@@ -25,6 +25,9 @@ from cardlens.sources.versions import newest, publish
 
 #: Days before ``cutoff`` are merged up to a batch of each writer; ``days`` has the folder of each merged day.
 RECORD = "cutoff string, batches map<string,long>, days map<string,string>"
+#: A file as the ``binaryFile`` source sees it, with the partition columns that its path names.
+FILES = ("path string, modificationTime timestamp, length long, content binary, "
+         "txn_date date, writer string, batch_id long")
 
 
 def _beside(table: str) -> str:
@@ -51,6 +54,14 @@ def _merged_days(spark: SparkSession, table: str, schema: StructType, days: dict
     return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.fieldNames())
 
 
+def _stored_batches(spark: SparkSession, table: str) -> DataFrame:
+    """The day, writer and batch of each small file. They stand in its path, so no file is opened."""
+    files = spark.read.format("binaryFile")
+    if "batch_id" not in files.load(table).columns:  # a table without rows
+        return spark.createDataFrame([], "txn_date date, writer string, batch_id long")
+    return files.schema(FILES).load(table).select("txn_date", "writer", "batch_id")
+
+
 def read_appended(spark: SparkSession, table: str, schema: StructType, days: list[date] | None = None) -> DataFrame:
     """The rows of a table as of now: merged files, and the small files since. ``days`` narrows both.
 
@@ -74,17 +85,18 @@ def compact_appended(spark: SparkSession, table: str, schema: StructType, cutoff
     """
     record = _record(spark, table)
     cutoff = max(str(date.fromisoformat(cutoff)), record["cutoff"] if record else "")
-    stored = spark.read.schema(schema).parquet(table)
-    complete = {r["writer"]: r["last"] - 1 for r in stored.groupBy("writer").agg(F.max("batch_id").alias("last")).collect()}
-    target = Row(cutoff=cutoff, batches=complete, days={})
-    fresh = stored.where(_merged_rows(target) & ~_merged_rows(record))
-    days = sorted(str(r["txn_date"]) for r in fresh.select("txn_date").distinct().collect())
+    batches = _stored_batches(spark, table)
+    complete = {r["writer"]: r["last"] - 1 for r in batches.groupBy("writer").agg(F.max("batch_id").alias("last")).collect()}
+    fresh = _merged_rows(Row(cutoff=cutoff, batches=complete, days={})) & ~_merged_rows(record)
+    days = sorted(str(r["txn_date"]) for r in batches.where(fresh).select("txn_date").distinct().collect())
     if not days:
         return []
+    # Listed after the batches were, so all files of the complete ones are there.
+    stored = spark.read.schema(schema).option("basePath", table).parquet(*(f"{table.rstrip('/')}/txn_date={day}" for day in days))
     known = dict(record["days"]) if record else {}
     before = _merged_days(spark, table, schema, {d: known[d] for d in days if d in known})
     folder = f"merge={uuid.uuid4().hex[:12]}"
-    merged = merge(fresh.unionByName(before).drop("writer", "batch_id"))
+    merged = merge(stored.where(fresh).unionByName(before).drop("writer", "batch_id"))
     write_partitions(cut_lineage(merged), f"{_beside(table)}/days/{folder}", ["txn_date"], rows_per_file)
     publish(spark, f"{_beside(table)}/versions", RECORD, (cutoff, complete, known | dict.fromkeys(days, folder)), record)
     return days

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from cardlens.sources import versions
+from cardlens.sources.schemas import INGESTED
+from cardlens.sources.tables import ensure_table
 from cardlens.streaming import queries, runs
 from tests.test_streaming import msg, write_messages
 
@@ -51,6 +54,24 @@ def test_readers_see_one_state_before_during_and_after(spark):
     assert ids() == ["a", "b", "c", "d", "e", "f"] and minutes() == want
 
 
+def test_only_files_of_the_merged_days_are_opened(spark):
+    src, base = tempfile.mkdtemp(prefix="msgs-"), tempfile.mkdtemp(prefix="ingest-")
+    for number, txn_id in enumerate("ab"):
+        write_messages(src, f"part-{number}.parquet", [(number, "2025-01-05 00:00:00", msg(CARD, "2025-01-01 10:00:00.5", txn_id, 50))])
+        table = runs.run_ingest(spark, src, glob="part-*.parquet", base=base)["table"]
+    # A file of an open day that cannot be read, made up for the test.
+    later = Path(table.removeprefix("file:"), "txn_date=2025-01-09", "writer=other", "batch_id=0")
+    later.mkdir(parents=True)
+    (later / "part-0.parquet").write_bytes(b"no table")
+    assert queries.compact_transactions(spark, table, "2025-01-03") == ["2025-01-01"]
+
+
+def test_a_table_without_rows_has_nothing_to_merge(spark):
+    table = tempfile.mkdtemp(prefix="ingest-") + "/t"
+    ensure_table(spark, table, INGESTED, queries.BY_DAY)
+    assert queries.compact_transactions(spark, table, "2025-01-03") == []
+
+
 def test_a_replaced_table_may_be_made_from_itself(spark):
     path = tempfile.mkdtemp(prefix="versions-") + "/t"
     schema = spark.range(0).schema
