fraud_case_queue: look up alerts and blocks in one pass

Symptom: The case queue shuffled several times as much data as it read.
Evidence: The plan read all transactions twice to drop copies, once for the velocity alerts and once for the blocklist, and shuffled them again for the join with the alerts. 77 MB were shuffled and 608,023 rows read.
Fix: The transactions are joined with the alerts once, and the same rows are compared with the blocklist. Copies are dropped from the flagged transactions instead of the whole table.
Effect: at 1 GB of input CPU 759 -> 684 s, shuffle 7.86 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 1.69 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 269 -> 304 MB; at 6 GB of input CPU 3352 -> 2636 s, shuffle 47.57 -> 37.17 GB, spill 0.00 -> 0.00 GB, read 12.75 -> 10.12 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 838 -> 832 s, shuffle 7.80 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.68 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 269 -> 304 MB.

@@ -17,17 +17,17 @@ def fraud_cases(tx: DataFrame, blocklist: DataFrame) -> DataFrame:
     A transaction is flagged for ``velocity`` (its minute raised an alert of the card), ``jump`` (the card was in another
     country shortly before) or ``blocked`` (card, BIN or merchant). ``place`` ranks a day's cases by the
     number of different signals, then by the flagged amount.
+
+    Alerts and blocks are looked up in one pass. Copies are dropped from the flagged transactions, not from the whole table before.
     """
-    rows = unique_transactions(tx.select("txn_id", "cc_no", "txn_time", "merchant", "amount"))
     columns = ["txn_id", "cc_no", "txn_time", "amount"]
-    alerts = card_velocity_alerts(tx).select("cc_no", "minute")
-    fast = rows.withColumn("minute", F.date_trunc("minute", "txn_time")).join(alerts, ["cc_no", "minute"])
-    flags = {"velocity": fast, "jump": card_country_jumps(tx), "blocked": with_blocks(rows, blocklist).where(F.size("blocked") > 0)}
-    flagged = None
-    for signal, found in flags.items():
-        found = found.select(*columns, F.lit(signal).alias("signal"))
-        flagged = found if flagged is None else flagged.unionByName(found)
-    once = flagged.groupBy(*columns).agg(F.collect_set("signal").alias("signals"))
+    alerts = card_velocity_alerts(tx).select("cc_no", "minute", F.lit(True).alias("fast"))
+    rows = tx.select(*columns, "merchant", F.date_trunc("minute", "txn_time").alias("minute"))
+    checked = with_blocks(rows.join(alerts, ["cc_no", "minute"], "left"), blocklist)
+    signals = F.array_compact(F.array(F.when(F.col("fast"), "velocity"), F.when(F.size("blocked") > 0, "blocked")))
+    found = checked.select(*columns, F.explode(signals).alias("signal"))
+    flagged = found.unionByName(card_country_jumps(tx).select(*columns, F.lit("jump").alias("signal")))
+    once = unique_transactions(flagged).groupBy(*columns).agg(F.collect_set("signal").alias("signals"))
     cases = once.groupBy(F.to_date("txn_time").alias("day"), "cc_no").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("signals")))).alias("signals"), F.count("*").alias("flagged"),
         F.coalesce(F.sum(cents("amount")), F.lit(0)).alias("cents"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import disputes, risk
 from cardlens.operators.blocklist import merged_periods
+from cardlens.operators.cases import fraud_cases
 from cardlens.plans import fraud
 from cardlens.sources import versions
 from cardlens.sources.schemas import BLOCKLIST, CHARGEBACKS
@@ -75,6 +76,18 @@ def test_no_fraud_leaves_the_lift_open(spark):
     assert (row.cards, row.exposed, row.share, row.lift) == (2, 0, 0.0, None)
 
 
+def test_one_pass_finds_alerts_and_blocks(spark):
+    burst = [dict(txn_id=f"b{i}", cc_no=CARD, txn_time="2025-01-01 10:00:00", country="US") for i in range(4)]
+    tx = txns(spark, [*burst, burst[0], dict(txn_id="j", cc_no=CARD, txn_time="2025-01-01 10:30:00", country="FR", amount=None, merchant=None),
+                      dict(txn_id="m", cc_no=None, merchant="Bar"), dict(txn_id="m", cc_no=None, merchant="Bar"), dict(cc_no=OTHER)])
+    listed = entries(spark, [("merchant", "Bar", "2025-01-01 00:00:00", None), ("card", CARD, "2025-01-01 10:30:00", "2025-01-01 11:00:00")])
+    found = fraud_cases(tx, listed)
+    assert {r.cc_no: (r.signals, r.flagged, r.flagged_amount, r.place) for r in found.collect()} == {
+        CARD: (["blocked", "jump", "velocity"], 5, 40.0, 1), None: (["blocked"], 1, 10.0, 2)}
+    # The transactions are read once for this, once for the velocity and twice for the jumps; the blocklist once for each kind.
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 7
+
+
 def test_merging_periods_again_changes_none(spark):
     listed = entries(spark, [("card", CARD, "2025-01-01 00:00:00", "2025-01-02 00:00:00"), ("card", CARD, "2025-01-02 00:00:00", "2025-01-03 00:00:00"),
                              ("card", CARD, "2025-01-05 00:00:00", "2025-01-04 00:00:00"), ("card", CARD, "2025-01-01 06:00:00", "2025-01-01 07:00:00")])
