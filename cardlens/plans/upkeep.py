@@ -17,7 +17,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.functions.money import finite, sum_cents
+from cardlens.functions.money import cents, finite
 from cardlens.operators.ingest import valid_transactions
 from cardlens.operators.rollups import GRAINS, MERCHANT_TOTAL_COLUMNS, period_key
 from cardlens.sources.session import cut_lineage, use_utc, work_path
@@ -37,8 +37,9 @@ def _first_deliveries(messages: DataFrame) -> DataFrame:
     """Each valid transaction in its earliest batch, there at its smallest offset."""
     valid = valid_transactions(messages).withColumn("counted_on", F.to_date("arrival_time"))
     names = [c.split()[0] for c in TRANSACTIONS.split(", ")]
-    first = F.min_by(F.struct(*names), F.struct("counted_on", "msg_offset"))
-    return valid.groupBy("txn_id").agg(first.alias("first")).select("first.*")
+    first = F.min_by(F.struct(*names[1:]), F.struct("counted_on", "msg_offset"))
+    # The id stays the grouping key, so the rows are already where a join by id needs them.
+    return valid.groupBy("txn_id").agg(first.alias("first")).select("txn_id", "first.*")
 
 
 def _transactions(spark: SparkSession, base: str, runs: list[str]) -> DataFrame:
@@ -56,14 +57,13 @@ def _totals(spark: SparkSession, base: str, parts: dict[str, str]) -> DataFrame:
 
 
 def _counted(tx: DataFrame) -> DataFrame:
-    """Totals of ``tx`` for each report. ``part`` is the day, month or year whose files hold the row."""
+    """Each row of ``tx`` as a total of its own in every report. ``part`` is the day, month or year whose files hold the row."""
     rows = [F.struct(F.lit(f"card_{grain}").alias("report"), F.col("cc_no").alias("name"), period_key(grain).alias("period"),
                      period_key("day" if grain == "hour" else grain).cast("string").alias("part")) for grain in GRAINS]
     rows.append(F.struct(F.lit("merchant_day").alias("report"), F.col("merchant").alias("name"), period_key("day").alias("period"),
                          period_key("day").cast("string").alias("part")))
-    return tx.select("amount", "counted_on", F.inline(F.array(*rows))).groupBy(*KEY).agg(
-        sum_cents("amount").alias("cents"), F.min(finite("amount")).alias("min_amount"), F.max(finite("amount")).alias("max_amount"),
-        F.count("*").alias("total_count"), F.max("counted_on").alias("updated_on"))
+    return tx.select(cents("amount").alias("cents"), finite("amount").alias("min_amount"), finite("amount").alias("max_amount"),
+                     F.lit(1).cast("long").alias("total_count"), F.col("counted_on").alias("updated_on"), F.inline(F.array(*rows)))
 
 
 def _summed(totals: DataFrame) -> DataFrame:

@@ -62,6 +62,14 @@ def test_a_batch_that_failed_half_way_can_be_run_again(spark, monkeypatch):
     assert upkeep.read_merchant_day(spark, base, date(2025, 1, 1)).count() == 1
 
 
+def test_leaving_out_earlier_ids_does_not_move_the_transactions_again(spark):
+    first = upkeep._first_deliveries(batch(spark, 2, 0, ("2025-01-01 10:00:00.5", "a"), ("2025-01-01 10:00:00.5", "b"), ("2025-01-02 10:00:00.5", "b")))
+    fresh = first.join(spark.createDataFrame([("a",)], "txn_id string").hint("merge"), "txn_id", "left_anti")
+    # One for the messages, one for the ids.
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert [(r["txn_id"], r["txn_date"]) for r in fresh.collect()] == [("b", date(2025, 1, 1))]
+
+
 def test_runs_of_few_batches_give_what_one_run_gives(spark, sf0001):
     assert_same_rows(rows_of_spark(upkeep.report_upkeep(spark, sf0001, days_a_run=13)), rows_of_spark(upkeep.report_upkeep(spark, sf0001, days_a_run=100)))
 
